@@ -16,7 +16,7 @@ from qamine.operators.activity import (
     count_by,
     with_label,
 )
-from qamine.plans.loading import ALL_TABLES, load_tables, new_store
+from qamine.plans.loading import ALL_TABLES, LOADED_TABLES_SQL, load_tables, new_store
 from qamine.sources.tables import TableStore
 
 
@@ -142,8 +142,62 @@ def vote_counts_by_voter(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "activity_matrix_3", "activity_matrix_5", "user_activity_counts", "label_balance",
-    "activity_by_label", "post_engagement_counts", "top_posts_by_votes",
-    "top_users_by_activity", "vote_counts_by_voter", "LABEL_REPUTATION", "ALL_TABLES",
-]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables.
+# ---------------------------------------------------------------------------
+
+_COUNT_SOURCES = {
+    "num_posts": ("posts_l", "owner_user_id"),
+    "num_comments": ("comments_l", "user_info_id"),
+    "num_badges": ("badges_l", "user_info_id"),
+    "num_post_histories": ("post_history_l", "user_info_id"),
+    "num_votes": ("votes_l", "user_info_id"),
+}
+
+
+def _matrix_sql(features, where: str = "WHERE u.reputation > 110") -> str:
+    cols = ", ".join(
+        f"CAST(coalesce((SELECT count(*) FROM {t} c WHERE c.{k} = u.uid), 0) AS BIGINT) AS {f}"
+        for f, (t, k) in _COUNT_SOURCES.items() if f in features)
+    return f"SELECT u.uid AS user_id, u.reputation, {cols} FROM members_l u {where}"
+
+
+ACTIVITY_MATRIX_3_SQL = LOADED_TABLES_SQL + _matrix_sql(FEATURES_3)
+ACTIVITY_MATRIX_5_SQL = LOADED_TABLES_SQL + _matrix_sql(FEATURES_5)
+USER_ACTIVITY_COUNTS_SQL = LOADED_TABLES_SQL + _matrix_sql(FEATURES_5, where="")
+LABEL_BALANCE_SQL = LOADED_TABLES_SQL + """
+SELECT CAST(l.label AS INTEGER) AS label, CAST(count(u.uid) AS BIGINT) AS n,
+       CAST(count(u.uid) AS DOUBLE) / nullif((SELECT count(*) FROM members_l WHERE reputation > 110), 0) AS share
+FROM (SELECT unnest([0, 1]) AS label) l
+LEFT JOIN members_l u ON u.reputation > 110 AND (CASE WHEN u.reputation > 180 THEN 1 ELSE 0 END) = l.label
+GROUP BY l.label"""
+ACTIVITY_BY_LABEL_SQL = LOADED_TABLES_SQL.rstrip() + ",\nm AS (" + _matrix_sql(FEATURES_5) + """),
+long AS (
+  SELECT CASE WHEN reputation > 180 THEN 1 ELSE 0 END AS label, feature, value
+  FROM m UNPIVOT (value FOR feature IN (num_posts, num_comments, num_badges, num_post_histories, num_votes)))
+SELECT CAST(label AS INTEGER) AS label, feature, CAST(count(*) AS BIGINT) AS users,
+       CAST(avg(value) AS DOUBLE) AS mean_value, CAST(max(value) AS BIGINT) AS max_value
+FROM long GROUP BY label, feature"""
+POST_ENGAGEMENT_COUNTS_SQL = LOADED_TABLES_SQL + """
+SELECT p.pid, p.owner_user_id,
+  CAST((SELECT count(*) FROM comments_l c WHERE c.post_id = p.pid) AS BIGINT) AS num_comments,
+  CAST((SELECT count(*) FROM post_history_l h WHERE h.post_id = p.pid) AS BIGINT) AS num_post_histories,
+  CAST((SELECT count(*) FROM votes_l v WHERE v.post_id = p.pid) AS BIGINT) AS num_votes,
+  CAST((SELECT count(*) FROM votes_l v WHERE v.post_id = p.pid AND v.vote_type_id = 2) AS BIGINT) AS up_votes,
+  CAST((SELECT count(*) FROM votes_l v WHERE v.post_id = p.pid AND v.vote_type_id = 3) AS BIGINT) AS down_votes
+FROM posts_l p"""
+TOP_POSTS_BY_VOTES_SQL = LOADED_TABLES_SQL.rstrip() + """,
+c AS (SELECT p.pid, CAST((SELECT count(*) FROM votes_l v WHERE v.post_id = p.pid) AS BIGINT) AS num_votes
+      FROM posts_l p)
+SELECT CAST(row_number() OVER (ORDER BY num_votes DESC, pid) AS INTEGER) AS rank_no, pid, num_votes
+FROM c ORDER BY rank_no LIMIT 10"""
+TOP_USERS_BY_ACTIVITY_SQL = LOADED_TABLES_SQL.rstrip() + ",\nm AS (" + _matrix_sql(FEATURES_3, where="") + """)
+SELECT CAST(row_number() OVER (ORDER BY num_posts + num_comments DESC, user_id) AS INTEGER) AS rank_no,
+       user_id, reputation, CAST(num_posts + num_comments AS BIGINT) AS activity
+FROM m ORDER BY rank_no LIMIT 20"""
+VOTE_COUNTS_BY_VOTER_SQL = LOADED_TABLES_SQL + """
+SELECT v.user_info_id, CAST(count(*) AS BIGINT) AS n_votes,
+       coalesce(v.user_info_id IN (SELECT uid FROM members_l), false) AS is_user
+FROM votes_l v GROUP BY v.user_info_id"""

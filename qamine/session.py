@@ -22,12 +22,18 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: name a folder every executor can reach"
         )
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if not sc_dir:
-        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
+def shared_checkpoints(spark: SparkSession) -> str:
+    """Makes ``DataFrame.checkpoint()`` write below the shared folder; returns the folder."""
+    folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        folder = shared_dir(spark) + "/qamine-checkpoints"
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/qamine/{label}-{uuid.uuid4().hex[:16]}"

@@ -75,6 +75,16 @@ class TableStore:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {body}")
         return self.read(name)
 
+    def scratch(self, name: str, df: DataFrame) -> DataFrame:
+        """Writes ``df`` as Parquet files below the store (no catalog entry) and reads it back.
+
+        Used to cut the lineage of iterative jobs: the data is computed once,
+        lives in the shared folder, and later steps start from the files.
+        """
+        target = self.path(name)
+        df.write.mode("overwrite").parquet(target)
+        return self.spark.read.parquet(target)
+
     def path(self, name: str) -> str:
         """A folder for files that are not catalog tables (exports, checkpoints)."""
         return f"{self.root}/files/{name}"
