@@ -42,6 +42,67 @@ def load_tables(spark: SparkSession, source_dir: str, store: TableStore,
     return loaded
 
 
+def load_batch(store: TableStore, batch: dict[str, DataFrame], label: str = "batch",
+               on_error: str = "null") -> dict[str, DataFrame]:
+    """Inserts one batch of raw rows per table into ``store``; stored rows win.
+
+    ``batch`` maps table names to raw rows.  Tables are processed parents
+    first; foreign keys are checked against everything stored so far.
+    Returns the rows each table actually gained.
+    """
+    inserted: dict[str, DataFrame] = {}
+    for spec in LOAD_ORDER:
+        if spec.name not in batch:
+            continue
+        parents = {p: store.read(p) for p in spec.parents}
+        accepted = accepted_rows(batch[spec.name], spec, parents, on_error=on_error)
+        inserted[spec.name] = store.insert_new(spec.name, accepted, spec.key, label)
+    return inserted
+
+
+PROGRESS_TABLE = "load_progress"
+
+
+def resumable_load(spark: SparkSession, source_dir: str, store: TableStore,
+                   names: Sequence[str] = ALL_TABLES, on_table_done=None) -> dict[str, DataFrame]:
+    """Loads the tables parents first, recording each finished table; safe to start again.
+
+    A table recorded as finished is skipped on restart.  An unfinished table
+    (absent, or partly written when the run stopped) is written again from
+    scratch, replacing whatever was there, so no row is duplicated or lost.
+    ``on_table_done(name)`` is called after each table is recorded.
+    """
+    done: set[str] = set()
+    if store.exists(PROGRESS_TABLE):
+        done = {r["table_name"] for r in store.read(PROGRESS_TABLE).select("table_name").collect()}
+    loaded: dict[str, DataFrame] = {}
+    for spec in required_parents(list(names)):
+        if spec.name not in done:
+            raw = read_raw(spark, source_dir, spec.name)
+            parents = {p: loaded[p] for p in spec.parents}
+            store.replace(spec.name, accepted_rows(raw, spec, parents), spec.key)
+            mark = spark.range(1).select(F.lit(spec.name).alias("table_name"),
+                                         F.current_timestamp().alias("finished_at"))
+            store.append(PROGRESS_TABLE, mark)
+            if on_table_done is not None:
+                on_table_done(spec.name)
+        loaded[spec.name] = store.read(spec.name)
+    return loaded
+
+
+def load_progress(store: TableStore) -> DataFrame:
+    """``(table_name, row_count, completed)`` for the six tables of a store."""
+    finished = store.read(PROGRESS_TABLE).select("table_name").distinct().withColumn("completed", F.lit(True)) \
+        if store.exists(PROGRESS_TABLE) else None
+    counts = _union_all([
+        store.read(n).select(F.lit(n).alias("table_name")) for n in ALL_TABLES if store.exists(n)
+    ]).groupBy("table_name").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    if finished is None:
+        return counts.withColumn("completed", F.lit(False))
+    return counts.join(finished, on="table_name", how="left").select(
+        "table_name", "row_count", F.coalesce("completed", F.lit(False)).alias("completed"))
+
+
 def load_one(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     store = new_store(spark, f"load-{name}")
     return load_tables(spark, source_dir, store, [name])[name]

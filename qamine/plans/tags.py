@@ -327,3 +327,6 @@ GROUP BY a.tag, b.tag HAVING count(*) >= 2"""
 UNKNOWN_TAGS_SQL = _PARSED_TAGS_SQL + """
 SELECT tag, CAST(count(*) AS BIGINT) AS n_questions FROM line_tags
 WHERE tag NOT IN (SELECT tag FROM tag_names WHERE tag IS NOT NULL) GROUP BY tag"""
+STREAM_TAG_COUNTS_SQL = _baskets_sql() + """
+SELECT v.tag, CAST(count(b.line_no) AS BIGINT) AS n
+FROM vocab v LEFT JOIN baskets b ON list_contains(b.items, v.tag) GROUP BY v.tag"""

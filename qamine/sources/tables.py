@@ -69,6 +69,19 @@ class TableStore:
             df = df.join(stored_keys, on=key, how="left_anti")
         return self.append(name, df, key)
 
+    def insert_new(self, name: str, df: DataFrame, key: str, label: str = "batch") -> DataFrame:
+        """Like :meth:`insert_ignore`, but returns the rows actually inserted.
+
+        The fresh rows are written once below the store first, so the
+        returned DataFrame does not change when the table grows.
+        """
+        fresh = df
+        if self.exists(name):
+            fresh = df.join(self.read(name).select(key), on=key, how="left_anti")
+        fresh = self.scratch(f"inserted_{name}_{label}", fresh)
+        self.append(name, fresh, key)
+        return fresh
+
     def create_view(self, name: str, sql_text: str) -> DataFrame:
         """A named view over this database's tables; ``{db}`` in the text names the database."""
         body = sql_text.format(db=_quote(self.database))
