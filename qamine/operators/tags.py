@@ -31,8 +31,12 @@ def vocabulary(tag_names: DataFrame, rows: int | None = VOCABULARY_ROWS) -> Data
     )
 
 
-def vocabulary_terms(vocab: DataFrame, limit: int = INLINE_VOCABULARY_LIMIT) -> list[str] | None:
-    """The vocabulary as a driver-side list when it has at most ``limit`` tags, else None."""
+def vocabulary_terms(vocab: DataFrame, limit: int | None = None) -> list[str] | None:
+    """The vocabulary as a driver-side list when it has at most ``limit`` tags, else None.
+
+    At most ``limit + 1`` rows are fetched, so the check itself is bounded.
+    """
+    limit = INLINE_VOCABULARY_LIMIT if limit is None else limit
     head = [r["tag"] for r in vocab.select("tag").limit(limit + 1).collect()]
     return head if len(head) <= limit else None
 
