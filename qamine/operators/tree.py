@@ -26,10 +26,11 @@ together as one forest keyed by a tree id, so they share every level's jobs.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from qamine.sources.tables import TableStore
@@ -164,6 +165,8 @@ def grow_forest(vectors: DataFrame, specs: Sequence[TreeSpec], features: Sequenc
     stored as ``<name>_nodes``.  Each level's nodes and moved rows are
     written below the store's shared folder and read back, so no plan grows
     with the depth of the tree and a lost executor costs one level at most.
+    The number of splits of a level is observed while its nodes are written,
+    so deciding whether to go on costs no extra job.
     """
     if not specs:
         raise ValueError("at least one tree spec is needed")
@@ -173,11 +176,13 @@ def grow_forest(vectors: DataFrame, specs: Sequence[TreeSpec], features: Sequenc
     levels = []
     depth = 0
     while True:
-        level = store.scratch(f"{name}_level_{depth}", _level_nodes(rows, specs, depth))
+        seen = Observation(f"{name}_level_{depth}_{uuid.uuid4().hex[:8]}")
+        computed = _level_nodes(rows, specs, depth).observe(seen, F.count_if(~F.col("is_leaf")).alias("splits"))
+        level = store.scratch(f"{name}_level_{depth}", computed)
         levels.append(level)
-        splits = level.where(~F.col("is_leaf")).select("tree", "path", "feature_index", "threshold")
-        if splits.isEmpty():
+        if not seen.get["splits"]:
             break
+        splits = level.where(~F.col("is_leaf")).select("tree", "path", "feature_index", "threshold")
         value = F.element_at("x", F.col("feature_index") + 1)
         moved = rows.join(splits, on=["tree", "path"]).select(
             "tree",
