@@ -92,20 +92,24 @@ def impurity(specs: Sequence[TreeSpec], c0: Column, c1: Column) -> Column:
     return F.when(is_gini, gini(c0, c1)).otherwise(entropy(c0, c1))
 
 
-def training_vectors(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+def training_vectors(rows: DataFrame, features: Sequence[str], label: str, tree: str | None = None) -> DataFrame:
     """Distinct feature vectors with their class counts: ``(x, n0, n1)``.
 
     Features must be numeric and never NULL or NaN; the label is 0 or 1.
+    With ``tree`` (a column of spec indexes), each row trains only that tree
+    of the forest, and the output is ``(tree, x, n0, n1)``.
     """
     bad = F.lit(False)
     for f in features:
         bad = bad | F.col(f).isNull() | F.isnan(F.col(f).cast("double"))
     x = F.array(*[F.col(f).cast("double") for f in features])
+    keys = [F.col(tree).cast("int").alias("tree")] if tree is not None else []
     checked = rows.select(
+        *keys,
         F.when(bad, F.raise_error(F.lit("tree features must not be NULL or NaN"))).otherwise(x).alias("x"),
         F.col(label).cast("int").alias("label"),
     )
-    return checked.groupBy("x").agg(
+    return checked.groupBy(*(["tree"] if tree is not None else []), "x").agg(
         F.count_if(F.col("label") == 0).cast("bigint").alias("n0"),
         F.count_if(F.col("label") == 1).cast("bigint").alias("n1"),
     )
@@ -161,6 +165,10 @@ def grow_forest(vectors: DataFrame, specs: Sequence[TreeSpec], features: Sequenc
                 store: TableStore, name: str = "tree") -> DataFrame:
     """Grows every tree of ``specs`` on ``vectors`` (from :func:`training_vectors`).
 
+    When ``vectors`` has a ``tree`` column (see :func:`training_vectors`),
+    each vector trains only the tree with that index; otherwise every tree
+    trains on every vector.
+
     Returns the node table ``NODE_COLUMNS`` (``tree`` is the spec name),
     stored as ``<name>_nodes``.  Each level's nodes and moved rows are
     written below the store's shared folder and read back, so no plan grows
@@ -170,7 +178,10 @@ def grow_forest(vectors: DataFrame, specs: Sequence[TreeSpec], features: Sequenc
     """
     if not specs:
         raise ValueError("at least one tree spec is needed")
-    trees = F.explode(F.array(*[F.lit(i) for i in range(len(specs))]))
+    if "tree" in vectors.columns:
+        trees = F.col("tree").cast("int")
+    else:
+        trees = F.explode(F.array(*[F.lit(i) for i in range(len(specs))]))
     rows = store.scratch(f"{name}_rows_0",
                          vectors.select(trees.alias("tree"), F.lit("").alias("path"), "x", "n0", "n1"))
     levels = []
@@ -232,6 +243,26 @@ def _compiled(nodes: list[dict], features: Sequence[str]) -> Column:
     return build("")
 
 
+_LEAF_FIELDS = {
+    "leaf_path": ("_leaf.leaf_path", "string"),
+    "prediction": ("_leaf.prediction", "int"),
+    "p1": ("_leaf.p1", "double"),
+}
+
+
+def _unpack_leaf(df: DataFrame) -> DataFrame:
+    return df.withColumns({k: F.col(src).cast(t) for k, (src, t) in _LEAF_FIELDS.items()}).drop("_leaf")
+
+
+def _collect_small(nodes: DataFrame) -> list[dict] | None:
+    """The node rows when the internal nodes number at most ``COMPILE_LIMIT``, else None."""
+    internal = nodes.where(~F.col("is_leaf")).limit(COMPILE_LIMIT + 1).count()
+    if internal > COMPILE_LIMIT:
+        return None
+    return [r.asDict() for r in nodes.select("tree", "path", "feature", "threshold", "n", "n1", "prediction",
+                                             "is_leaf").collect()]
+
+
 def score(df: DataFrame, nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     """Adds ``leaf_path``, ``prediction`` and ``p1`` from one tree's node table.
 
@@ -239,31 +270,53 @@ def score(df: DataFrame, nodes: DataFrame, features: Sequence[str]) -> DataFrame
     single CASE expression (no shuffle, code-generated); a larger one is
     walked with one join per level against the node table.
     """
-    internal = nodes.where(~F.col("is_leaf")).limit(COMPILE_LIMIT + 1).count()
-    if internal <= COMPILE_LIMIT:
-        rows = [r.asDict() for r in nodes.select("path", "feature", "threshold", "n", "n1", "prediction",
-                                                 "is_leaf").collect()]
-        out = df.withColumn("_leaf", _compiled(rows, features))
-        return out.withColumns({
-            "leaf_path": F.col("_leaf.leaf_path"),
-            "prediction": F.col("_leaf.prediction").cast("int"),
-            "p1": F.col("_leaf.p1").cast("double"),
-        }).drop("_leaf")
+    rows = _collect_small(nodes)
+    if rows is not None:
+        return _unpack_leaf(df.withColumn("_leaf", _compiled(rows, features)))
     return _score_by_joins(df, nodes, features)
 
 
-def _score_by_joins(df: DataFrame, nodes: DataFrame, features: Sequence[str]) -> DataFrame:
+def score_by_tree(df: DataFrame, nodes: DataFrame, features: Sequence[str], tree: str) -> DataFrame:
+    """Like :func:`score`, but each row names the tree that scores it in column ``tree``.
+
+    ``nodes`` may hold many trees (its ``tree`` column).  When all of them
+    together have at most ``COMPILE_LIMIT`` internal nodes they become one
+    CASE over the tree name; otherwise rows walk the trees with joins on
+    ``(tree, path)``.  A row whose tree is not in ``nodes`` gets NULLs.
+    """
+    rows = _collect_small(nodes)
+    if rows is None:
+        keyed = df.withColumn("_tree", F.col(tree))
+        return _score_by_joins(keyed, nodes.withColumnRenamed("tree", "_tree"), features, ["_tree"]).drop("_tree")
+    by_tree: dict[str, list[dict]] = {}
+    for r in rows:
+        by_tree.setdefault(r["tree"], []).append(r)
+    expr = None
+    for name in sorted(by_tree):
+        compiled = _compiled(by_tree[name], features)
+        cond = F.col(tree) == F.lit(name)
+        expr = F.when(cond, compiled) if expr is None else expr.when(cond, compiled)
+    if expr is None:
+        expr = F.lit(None).cast("struct<leaf_path:string,prediction:int,p1:double>")
+    return _unpack_leaf(df.withColumn("_leaf", expr))
+
+
+def _score_by_joins(df: DataFrame, nodes: DataFrame, features: Sequence[str],
+                    keys: Sequence[str] = ()) -> DataFrame:
+    """Walks each row down its tree with one join per level; ``keys`` pick the tree."""
     feature_names = F.array(*[F.lit(f) for f in features])
     x = F.array(*[F.col(f).cast("double") for f in features])
     walking = df.withColumn("_x", x).withColumn("leaf_path", F.lit(""))
     max_depth = nodes.agg(F.max("depth")).first()[0] or 0
+    on = [*keys, "leaf_path"]
     internal = nodes.where(~F.col("is_leaf")).select(
+        *keys,
         F.col("path").alias("leaf_path"),
         F.array_position(feature_names, F.col("feature")).alias("_fi"),
         F.col("threshold").alias("_thr"),
     )
     for _ in range(int(max_depth)):
-        step = walking.join(internal, on="leaf_path", how="left")
+        step = walking.join(internal, on=on, how="left")
         go_left = F.element_at("_x", F.col("_fi").cast("int")) <= F.col("_thr")
         walking = step.withColumn(
             "leaf_path",
@@ -271,8 +324,9 @@ def _score_by_joins(df: DataFrame, nodes: DataFrame, features: Sequence[str]) ->
             .otherwise(F.concat("leaf_path", F.when(go_left, F.lit("L")).otherwise(F.lit("R")))),
         ).drop("_fi", "_thr")
     leaves = nodes.where(F.col("is_leaf")).select(
+        *keys,
         F.col("path").alias("leaf_path"),
         F.col("prediction").cast("int").alias("prediction"),
         (F.col("n1") / F.col("n")).cast("double").alias("p1"),
     )
-    return walking.join(leaves, on="leaf_path", how="left").drop("_x")
+    return walking.join(leaves, on=on, how="left").drop("_x")

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qamine.operators.activity import FEATURES_3, FEATURES_5, with_label
-from qamine.operators.tree import ENTROPY, GINI, TreeSpec, grow_forest, score, training_vectors
+from qamine.operators.tree import ENTROPY, GINI, TreeSpec, grow_forest, score, score_by_tree, training_vectors
 from qamine.plans.activity import matrix_view
 from qamine.plans.loading import load_tables, new_store
 from qamine.sources.tables import TableStore
@@ -22,6 +22,9 @@ MIN_SAMPLES_SPLIT = 10
 NODE_OUTPUT = ("criterion", "path", "depth", "feature", "threshold", "impurity", "n", "n0", "n1",
                "prediction", "is_leaf")
 TABLES_3 = ("members", "posts", "comments", "badges")
+# Cross-validation: number of folds, and the seed of the hash that assigns users to folds.
+CV_FOLDS = 5
+CV_SEED = 2017
 
 
 def training_rows(spark: SparkSession, source_dir: str, store: TableStore,
@@ -141,6 +144,74 @@ def tree_training_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def fold_of(key: Column, folds: int, seed: int = CV_SEED) -> Column:
+    """A fold number in ``[0, folds)`` from a seeded hash of ``key``.
+
+    The assignment depends only on the key, so it is the same on every run,
+    partitioning and cluster size, and every row lands in exactly one fold.
+    """
+    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(folds)).cast("int")
+
+
+def cross_validated_accuracy(training: DataFrame, features: Sequence[str], variants: Sequence[tuple[int, str]],
+                             store: TableStore, folds: int = CV_FOLDS, seed: int = CV_SEED,
+                             key: str = "user_id", name: str = "cv") -> DataFrame:
+    """K-fold cross-validated accuracy of exact trees, one row per ``(n_features, criterion)`` variant.
+
+    Every row is held out exactly once.  The ``folds × variants`` trees grow
+    as one forest: a row trains every tree except those of its own fold, so
+    each level's histogram and split jobs serve all folds together.  Held-out
+    rows are then scored by their own fold's trees and counted.
+    """
+    rows = store.scratch(f"{name}_rows", training.select(
+        key, *features, "label", fold_of(F.col(key), folds, seed).alias("fold")))
+    per_fold = len(variants)
+    specs = [TreeSpec(f"{f}|{k}|{c}", c, MIN_SAMPLES_SPLIT, None, k) for f in range(folds) for k, c in variants]
+    all_trees = F.array(*[F.lit(i) for i in range(len(specs))])
+    trains = F.filter(all_trees, lambda i: F.floor(i / per_fold) != F.col("fold"))
+    vectors = training_vectors(rows.withColumn("tree", F.explode(trains)), features, "label", tree="tree")
+    nodes = grow_forest(vectors, specs, features, store, name)
+    variant = F.explode(F.array(*[F.struct(F.lit(k).alias("n_features"), F.lit(c).alias("criterion"))
+                                  for k, c in variants]))
+    held_out = rows.select("*", variant.alias("v")).select(
+        "*", F.concat_ws("|", F.col("fold").cast("string"), F.col("v.n_features").cast("string"),
+                         F.col("v.criterion")).alias("_tree"))
+    scored = score_by_tree(held_out, nodes, features, "_tree")
+    hits = F.col("prediction") == F.col("label")
+    by_fold = scored.groupBy("v", "fold").agg(F.count(F.lit(1)).alias("n"), F.count_if(hits).alias("correct"))
+    return by_fold.groupBy("v").agg(
+        F.count(F.lit(1)).alias("folds_used"),
+        F.sum("n").alias("n_rows"),
+        F.sum("correct").alias("correct"),
+        F.min(F.col("correct") / F.col("n")).alias("min_fold_accuracy"),
+        F.max(F.col("correct") / F.col("n")).alias("max_fold_accuracy"),
+    ).select(
+        F.col("v.n_features").cast("int").alias("features"),
+        F.col("v.criterion").alias("criterion"),
+        F.col("folds_used").cast("int"),
+        F.col("n_rows").cast("bigint"),
+        F.col("correct").cast("bigint"),
+        (F.col("correct") / F.col("n_rows")).cast("double").alias("accuracy"),
+        F.col("min_fold_accuracy").cast("double"),
+        F.col("max_fold_accuracy").cast("double"),
+    )
+
+
+def tree_cross_validated_accuracy(spark: SparkSession, source_dir: str, folds: int = CV_FOLDS,
+                                  seed: int = CV_SEED) -> DataFrame:
+    """Held-out accuracy of the gini and entropy reputation trees on 3 and 5 features.
+
+    The in-sample figure of :func:`tree_training_accuracy` rewards
+    memorising (unpruned trees fit nearly every row); this one estimates how
+    well the trees predict users they have not seen, by ``folds``-fold
+    cross-validation over users assigned to folds by a hash of their id.
+    """
+    store = new_store(spark, "tree-cv")
+    training = training_rows(spark, source_dir, store, FEATURES_5)
+    variants = [(k, c) for k in (3, 5) for c in (GINI, ENTROPY)]
+    return cross_validated_accuracy(training, FEATURES_5, variants, store, folds, seed)
+
+
 def reputation_tree_depth5(spark: SparkSession, source_dir: str, max_depth: int = 5) -> DataFrame:
     """The exact five-feature gini tree with every node at ``max_depth`` made a leaf."""
     store = new_store(spark, "tree-depth5")

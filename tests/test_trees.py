@@ -134,3 +134,42 @@ def test_scoring_paths_agree(spark):
         T.COMPILE_LIMIT = limit
     assert sorted(map(tuple, compiled.collect())) == sorted(map(tuple, joined.collect()))
     assert compiled.where(F.col("leaf_path").isNull()).count() == 0
+
+
+def _walk(tree, point):
+    path = ""
+    while tree[path]["feature"] is not None:
+        path += "L" if point[tree[path]["feature"]] <= tree[path]["threshold"] else "R"
+    leaf = tree[path]
+    return 1 if leaf["n1"] > leaf["n0"] else 0
+
+
+@pytest.mark.parametrize("compile_limit", [T.COMPILE_LIMIT, 0])
+def test_cross_validation_matches_recursive_trees(spark, data_root, compile_limit):
+    from qamine.plans.trees import cross_validated_accuracy, fold_of, training_rows
+    features = ("num_posts", "num_comments", "num_badges")
+    store = new_store(spark, "test-cv")
+    training = training_rows(spark, f"{data_root}/sf0.01", store, features)
+    variants = [(3, GINI), (2, ENTROPY)]
+    limit = T.COMPILE_LIMIT
+    try:
+        T.COMPILE_LIMIT = compile_limit
+        got = {(r["features"], r["criterion"]): r
+               for r in cross_validated_accuracy(training, features, variants, store, folds=3, seed=7).collect()}
+    finally:
+        T.COMPILE_LIMIT = limit
+    rows = training.select(*features, "label", fold_of(F.col("user_id"), 3, 7).alias("fold")).collect()
+    assert {r["fold"] for r in rows} == {0, 1, 2}
+    for k, crit in variants:
+        correct, per_fold = 0, []
+        for f in range(3):
+            train = [tuple(r[c] for c in features[:k]) + (r["label"],) for r in rows if r["fold"] != f]
+            tree = brute_tree(train, k, crit, 10)
+            test = [r for r in rows if r["fold"] == f]
+            hits = sum(1 for r in test if _walk(tree, [r[c] for c in features[:k]]) == r["label"])
+            correct += hits
+            per_fold.append(hits / len(test))
+        g = got[(k, crit)]
+        assert (g["n_rows"], g["correct"], g["folds_used"]) == (len(rows), correct, 3)
+        assert g["min_fold_accuracy"] == pytest.approx(min(per_fold))
+        assert g["max_fold_accuracy"] == pytest.approx(max(per_fold))
