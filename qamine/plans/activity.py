@@ -142,6 +142,43 @@ def vote_counts_by_voter(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# Activity count name -> the loaded column dating each counted row.
+ACTIVITY_DATES = {
+    "num_posts": "creation_date",
+    "num_comments": "creation_date",
+    "num_badges": "date",
+    "num_post_histories": "creation_date",
+    "num_votes": "creation_date",
+}
+
+
+def activity_matrix_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five activity counts per training user (above 110 reputation) and calendar year.
+
+    One row per user and year in which the user has at least one counted
+    row; ``year`` is NULL for rows whose date is unknown, so summing a user's
+    rows over the years gives that user's activity matrix counts.  All five
+    tables are stacked as ``(user, year, count name)`` and counted in one
+    aggregate, partially combined before its single shuffle; only then are
+    the users joined, one row per (user, year).
+    """
+    store = new_store(spark, "activity-by-year")
+    t = load_tables(spark, source_dir, store)
+    events = None
+    for name in FEATURES_5:
+        table, column = ACTIVITY_SOURCES[name]
+        part = t[table].where(F.col(column).isNotNull()).select(
+            F.col(column).alias("user_id"),
+            F.year(ACTIVITY_DATES[name]).alias("year"),
+            F.lit(name).alias("activity"),
+        )
+        events = part if events is None else events.unionByName(part)
+    counts = events.groupBy("user_id", "year").agg(
+        *[F.count_if(F.col("activity") == name).cast("bigint").alias(name) for name in FEATURES_5])
+    users = t["members"].where(F.col("reputation") > MIN_REPUTATION).select(
+        F.col("uid").alias("user_id"), "reputation")
+    return counts.join(users, on="user_id").select(
+        "user_id", F.col("year").cast("int").alias("year"), "reputation", *FEATURES_5)
 
 
 # ---------------------------------------------------------------------------
@@ -201,3 +238,18 @@ VOTE_COUNTS_BY_VOTER_SQL = LOADED_TABLES_SQL + """
 SELECT v.user_info_id, CAST(count(*) AS BIGINT) AS n_votes,
        coalesce(v.user_info_id IN (SELECT uid FROM members_l), false) AS is_user
 FROM votes_l v GROUP BY v.user_info_id"""
+ACTIVITY_MATRIX_BY_YEAR_SQL = LOADED_TABLES_SQL.rstrip() + """,
+ev AS (
+  SELECT owner_user_id AS user_id, year(creation_date) AS yr, 1 AS p, 0 AS c, 0 AS b, 0 AS h, 0 AS v
+  FROM posts_l WHERE owner_user_id IS NOT NULL
+  UNION ALL SELECT user_info_id, year(creation_date), 0, 1, 0, 0, 0 FROM comments_l WHERE user_info_id IS NOT NULL
+  UNION ALL SELECT user_info_id, year(date), 0, 0, 1, 0, 0 FROM badges_l WHERE user_info_id IS NOT NULL
+  UNION ALL SELECT user_info_id, year(creation_date), 0, 0, 0, 1, 0 FROM post_history_l WHERE user_info_id IS NOT NULL
+  UNION ALL SELECT user_info_id, year(creation_date), 0, 0, 0, 0, 1 FROM votes_l WHERE user_info_id IS NOT NULL)
+SELECT u.uid AS user_id, CAST(e.yr AS INTEGER) AS year, u.reputation,
+       CAST(sum(e.p) AS BIGINT) AS num_posts, CAST(sum(e.c) AS BIGINT) AS num_comments,
+       CAST(sum(e.b) AS BIGINT) AS num_badges, CAST(sum(e.h) AS BIGINT) AS num_post_histories,
+       CAST(sum(e.v) AS BIGINT) AS num_votes
+FROM ev e JOIN members_l u ON u.uid = e.user_id
+WHERE u.reputation > 110
+GROUP BY u.uid, e.yr, u.reputation"""
