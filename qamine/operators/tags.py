@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,17 +43,22 @@ def vocabulary_terms(vocab: DataFrame, limit: int | None = None) -> list[str] |
     return head if len(head) <= limit else None
 
 
-def question_lines(question_posts: DataFrame) -> DataFrame:
-    """One row per distinct export line (verbatim repeats share a line number)."""
+def question_lines(question_posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct export line (verbatim repeats share a line number).
+
+    Columns: ``line_no``, ``id``, ``tags`` and any raw columns named in ``keep``.
+    """
+    fields = ["id", "tags", *keep]
     return (
         question_posts.groupBy("line_no")
-        .agg(F.any_value(F.struct("id", "tags")).alias("_q"))
-        .select("line_no", F.col("_q.id").alias("id"), F.col("_q.tags").alias("tags"))
+        .agg(F.any_value(F.struct(*fields)).alias("_q"))
+        .select("line_no", *[F.col(f"_q.{f}").alias(f) for f in fields])
     )
 
 
-def baskets(lines: DataFrame, vocab: DataFrame, terms: list[str] | None = None) -> DataFrame:
-    """``(line_no, id, items)``: the vocabulary tags each line carries, sorted, [] when none.
+def baskets(lines: DataFrame, vocab: DataFrame, terms: list[str] | None = None,
+            keep: Sequence[str] = ()) -> DataFrame:
+    """``(line_no, id, *keep, items)``: the vocabulary tags each line carries, sorted, [] when none.
 
     A tag t is carried when ``<t>`` occurs literally and case-sensitively.
     A vocabulary small enough to inline is matched inside each row with no
@@ -61,12 +68,12 @@ def baskets(lines: DataFrame, vocab: DataFrame, terms: list[str] | None = None)
     if terms is None:
         terms = vocabulary_terms(vocab)
     if terms is not None:
-        return lines.select("line_no", "id", basket(F.col("tags"), terms).alias("items"))
+        return lines.select("line_no", "id", *keep, basket(F.col("tags"), terms).alias("items"))
     tokens = lines.select("line_no", F.explode(parse_tags(F.col("tags"))).alias("tag"))
     matched = tokens.join(vocab.select("tag"), on="tag", how="left_semi")
     found = matched.groupBy("line_no").agg(F.array_sort(F.collect_set("tag")).alias("found"))
     return lines.join(found, on="line_no", how="left").select(
-        "line_no", "id", F.coalesce(F.col("found"), F.array().cast("array<string>")).alias("items"))
+        "line_no", "id", *keep, F.coalesce(F.col("found"), F.array().cast("array<string>")).alias("items"))
 
 
 def matrix_long(lines: DataFrame, terms: list[str]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from qamine.functions.cleaning import parse_datetime_text
 from qamine.functions.tags import has_tag
 from qamine.operators.association import association_rules, frequent_itemsets
 from qamine.operators.tags import (
@@ -110,6 +111,49 @@ def sampled_tag_association(spark: SparkSession, source_dir: str, fraction: floa
     return store.replace("rules", rules)
 
 
+# Mining per year runs one FP-growth per calendar year; refuse more groups than this.
+MAX_MINING_YEARS = 500
+
+
+def association_rules_by_year(spark: SparkSession, source_dir: str, min_support: float = MIN_SUPPORT,
+                              min_confidence: float = MIN_CONFIDENCE,
+                              max_years: int = MAX_MINING_YEARS) -> DataFrame:
+    """Association rules between vocabulary tags, mined separately per question creation year.
+
+    Shows how topic clusters drift: each year's rules use that year's
+    baskets only, so support, N and every statistic are relative to the
+    year.  Questions with no valid creation date form one more group, with
+    ``year`` NULL.  Baskets are built once and stored with their year; each
+    year's itemsets are then mined by FP-growth over that year's slice
+    (a pushed-down filter on the stored baskets), one distributed fit per
+    year.  The number of years is checked before any fit.
+    """
+    store = new_store(spark, "association-by-year")
+    vocab = _vocabulary(spark, source_dir)
+    lines = question_lines(read_raw(spark, source_dir, "question_posts"), keep=("creation_date",))
+    dated = lines.withColumn("year", F.year(parse_datetime_text(F.col("creation_date"))).cast("int"))
+    stored = store.replace("baskets_by_year", baskets(dated, vocab, keep=("year",)))
+    years = [r["year"] for r in stored.select("year").distinct().limit(max_years + 1).collect()]
+    if len(years) > max_years:
+        raise ValueError(f"more than {max_years} years to mine: raise max_years")
+    parts = []
+    for year in sorted(years, key=lambda y: (y is None, y or 0)):
+        label = f"_{year}" if year is not None else "_undated"
+        in_year = stored.where(F.col("year").eqNullSafe(F.lit(year).cast("int")))
+        _, rules, _ = mine(store, in_year, min_support, min_confidence, label)
+        parts.append(rules.select(F.lit(year).cast("int").alias("year"), *rules.columns))
+    if not parts:
+        return spark.createDataFrame([], f"year int, {RULES_BY_YEAR_SCHEMA}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return store.replace("rules_by_year", out)
+
+
+RULES_BY_YEAR_SCHEMA = ("antecedent array<string>, consequent array<string>, support bigint, confidence double, "
+                        "coverage double, strength double, lift double, leverage double")
+
+
 def top_rules_by_lift(spark: SparkSession, source_dir: str, limit: int = 20) -> DataFrame:
     """The ``limit`` association rules with the highest lift, as a readable shortlist."""
     rules = tag_association(spark, source_dir)

@@ -83,3 +83,48 @@ def test_large_vocabulary_path_matches_inline(spark, data_root):
     finally:
         T.INLINE_VOCABULARY_LIMIT = limit
     assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
+
+
+def _brute_rules(baskets_by_group, min_support, min_confidence):
+    """Every rule of every group by exhaustive subset counting, with MLlib's ceil(minSupport × N) floor."""
+    import math
+    from collections import Counter
+    from itertools import combinations
+    out = {}
+    for group, bs in baskets_by_group.items():
+        n = len(bs)
+        min_count = math.ceil(min_support * n)
+        counts = Counter(sub for b in bs for k in range(1, len(b) + 1) for sub in combinations(b, k))
+        freq = {s: c for s, c in counts.items() if c >= min_count}
+        for s, c in freq.items():
+            for k in range(1, len(s)):
+                for a in combinations(s, k):
+                    cons = tuple(x for x in s if x not in a)
+                    conf = c / freq[a]
+                    if conf >= min_confidence:
+                        out[(group, a, cons)] = (c, conf, freq[a] / n, freq[cons] / freq[a],
+                                                 n * conf / freq[cons], (c * n - freq[a] * freq[cons]) / n ** 2)
+    return out
+
+
+def test_rules_by_year_match_exhaustive_counting(spark, data_root):
+    from qamine.functions.cleaning import parse_datetime_text
+    from qamine.plans import tags as plans
+    from qamine.session import read_raw
+    source = f"{data_root}/odd"
+    got = plans.association_rules_by_year(spark, source)
+    lines = question_lines(read_raw(spark, source, "question_posts"), keep=("creation_date",))
+    dated = lines.withColumn("year", F.year(parse_datetime_text(F.col("creation_date"))).cast("int"))
+    rows = baskets(dated, plans._vocabulary(spark, source), keep=("year",)).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r["year"], []).append(tuple(sorted(set(r["items"]))))
+    assert None in groups and len(groups) > 2
+    want = _brute_rules(groups, plans.MIN_SUPPORT, plans.MIN_CONFIDENCE)
+    mine = {(r["year"], tuple(r["antecedent"]), tuple(r["consequent"])):
+            (r["support"], r["confidence"], r["coverage"], r["strength"], r["lift"], r["leverage"])
+            for r in got.collect()}
+    assert set(mine) == set(want)
+    for k, w in want.items():
+        assert mine[k][0] == w[0]
+        assert mine[k][1:] == pytest.approx(w[1:], rel=1e-12)
