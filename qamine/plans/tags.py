@@ -9,6 +9,7 @@ from qamine.functions.cleaning import parse_datetime_text
 from qamine.functions.tags import has_tag
 from qamine.operators.association import association_rules, frequent_itemsets
 from qamine.operators.tags import (
+    INLINE_VOCABULARY_LIMIT,
     VOCABULARY_ROWS,
     baskets,
     line_tags,
@@ -208,9 +209,23 @@ def tag_matrix_long(spark: SparkSession, source_dir: str) -> DataFrame:
     return matrix_long(_lines(spark, source_dir), terms)
 
 
+def _column_terms(vocab: DataFrame) -> list[str]:
+    """The vocabulary in file order for a wide matrix, which needs one column per tag.
+
+    Fetches at most ``INLINE_VOCABULARY_LIMIT + 1`` rows and refuses a larger
+    vocabulary; the long form (:func:`tag_matrix_long`) has no such bound.
+    """
+    ordered = vocab.orderBy("position").select("tag")
+    terms = vocabulary_terms(ordered, INLINE_VOCABULARY_LIMIT)
+    if terms is None:
+        raise ValueError(f"a wide tag matrix needs at most {INLINE_VOCABULARY_LIMIT} vocabulary tags;"
+                         " use the long form")
+    return terms
+
+
 def tag_matrix_wide(spark: SparkSession, source_dir: str) -> DataFrame:
     """The multi-hot matrix in wide form: one 0/1 column per vocabulary tag, named after it."""
-    terms = sorted(vocabulary_terms(_vocabulary(spark, source_dir)))
+    terms = sorted(_column_terms(_vocabulary(spark, source_dir)))
     return matrix_wide(_lines(spark, source_dir), terms)
 
 
@@ -218,8 +233,7 @@ def tag_matrix_csv_export(spark: SparkSession, source_dir: str, path: str | None
     """Writes the wide matrix as headered CSV ('Id' = 'id N', one column per tag) and reads it back."""
     store = new_store(spark, "tag-matrix-csv")
     target = path or store.path("tag_matrix_csv")
-    vocab_rows = _vocabulary(spark, source_dir).orderBy("position").collect()
-    terms = [r["tag"] for r in vocab_rows]
+    terms = _column_terms(_vocabulary(spark, source_dir))
     wide = matrix_wide(_lines(spark, source_dir), terms).orderBy("line_no").drop("line_no")
     write_csv(wide, target)
     return read_csv_by_header(spark, target)

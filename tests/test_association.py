@@ -128,3 +128,18 @@ def test_rules_by_year_match_exhaustive_counting(spark, data_root):
     for k, w in want.items():
         assert mine[k][0] == w[0]
         assert mine[k][1:] == pytest.approx(w[1:], rel=1e-12)
+
+
+def test_wide_matrix_flags_literal_tags(spark, data_root):
+    import pandas as pd
+    from qamine.plans import tags as plans
+    source = f"{data_root}/odd"
+    wide = plans.tag_matrix_wide(spark, source)
+    vocab = [r["tag"] for r in plans.tag_vocabulary(spark, source).collect()]
+    assert wide.columns == ["line_no", "Id", *sorted(vocab)]
+    raw = pd.read_parquet(f"{source}/question_posts.parquet").drop_duplicates("line_no")
+    want = {int(r.line_no): (f"id {int(r.id)}", *[int(isinstance(r.tags, str) and f"<{t}>" in r.tags)
+                                                   for t in sorted(vocab)])
+            for r in raw.itertuples()}
+    got = {r[0]: tuple(r[1:]) for r in wide.collect()}
+    assert got == want
