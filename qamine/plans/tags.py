@@ -151,6 +151,34 @@ def association_rules_by_year(spark: SparkSession, source_dir: str, min_support:
     return store.replace("rules_by_year", out)
 
 
+def tag_rule_drift(spark: SparkSession, source_dir: str, min_support: float = MIN_SUPPORT,
+                   min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Per tag rule: the dated years in which it holds, and how its lift moves between them.
+
+    Built on :func:`association_rules_by_year` (undated questions left out).
+    ``lifts`` lists ``(year, lift)`` in year order; ``lift_change`` is the
+    last year's lift minus the first's, and ``max_lift_step`` the largest
+    absolute change between consecutive years in which the rule holds.
+    Each rule's group holds at most one row per year, so gathering it is
+    bounded by the number of years, not by the data.
+    """
+    yearly = association_rules_by_year(spark, source_dir, min_support, min_confidence).where(
+        F.col("year").isNotNull())
+    rule = Window.partitionBy("antecedent", "consequent").orderBy("year")
+    steps = yearly.select(
+        "antecedent", "consequent", "year", "lift",
+        F.abs(F.col("lift") - F.lag("lift").over(rule)).alias("_step"),
+    )
+    return steps.groupBy("antecedent", "consequent").agg(
+        F.count(F.lit(1)).cast("int").alias("years_held"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.array_sort(F.collect_list(F.struct("year", "lift"))).alias("lifts"),
+        (F.max_by("lift", "year") - F.min_by("lift", "year")).alias("lift_change"),
+        F.max("_step").alias("max_lift_step"),
+    )
+
+
 RULES_BY_YEAR_SCHEMA = ("antecedent array<string>, consequent array<string>, support bigint, confidence double, "
                         "coverage double, strength double, lift double, leverage double")
 

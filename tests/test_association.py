@@ -143,3 +143,23 @@ def test_wide_matrix_flags_literal_tags(spark, data_root):
             for r in raw.itertuples()}
     got = {r[0]: tuple(r[1:]) for r in wide.collect()}
     assert got == want
+
+
+def test_rule_drift_summarises_the_yearly_rules(spark, data_root):
+    from qamine.plans import tags as plans
+    source = f"{data_root}/odd"
+    yearly = {}
+    for r in plans.association_rules_by_year(spark, source).where(F.col("year").isNotNull()).collect():
+        yearly.setdefault((tuple(r["antecedent"]), tuple(r["consequent"])), []).append((r["year"], r["lift"]))
+    drift = {(tuple(r["antecedent"]), tuple(r["consequent"])): r
+             for r in plans.tag_rule_drift(spark, source).collect()}
+    assert set(drift) == set(yearly)
+    for k, pts in yearly.items():
+        pts.sort()
+        d = drift[k]
+        assert (d["years_held"], d["first_year"], d["last_year"]) == (len(pts), pts[0][0], pts[-1][0])
+        assert [x["year"] for x in d["lifts"]] == [y for y, _ in pts]
+        assert [x["lift"] for x in d["lifts"]] == pytest.approx([v for _, v in pts])
+        assert d["lift_change"] == pytest.approx(pts[-1][1] - pts[0][1])
+        steps = [abs(b[1] - a[1]) for a, b in zip(pts, pts[1:])]
+        assert d["max_lift_step"] == (pytest.approx(max(steps)) if steps else None)
