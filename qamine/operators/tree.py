@@ -223,6 +223,39 @@ def grow_forest(vectors: DataFrame, specs: Sequence[TreeSpec], features: Sequenc
     return store.replace(f"{name}_nodes", table)
 
 
+def feature_importance(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per tree and feature: the impurity decrease of the feature's splits, and its share.
+
+    A split at a node of ``n`` rows removes ``n·impurity − Σ n_child·impurity_child``;
+    ``decrease`` sums these over the feature's splits divided by the root's
+    rows, and ``importance`` is the feature's share of the tree's total (0
+    for a feature never split on, or when no split removes impurity).
+    Children are found by their parent path, an equi-join on the node table.
+    """
+    weighted = F.col("n").cast("double") * F.col("impurity")
+    parents = nodes.where(~F.col("is_leaf")).select("tree", "path", "feature", weighted.alias("_own"))
+    children = (
+        nodes.where(F.length("path") > 0)
+        .groupBy("tree", F.expr("substring(path, 1, length(path) - 1)").alias("path"))
+        .agg(F.sum(weighted).alias("_kids"))
+    )
+    roots = nodes.where(F.col("path") == "").select("tree", F.col("n").cast("double").alias("_root"))
+    per_feature = (
+        parents.join(children, on=["tree", "path"])
+        .groupBy("tree", "feature")
+        .agg(F.sum(F.col("_own") - F.col("_kids")).alias("_gain"))
+    )
+    grid = roots.select("tree", "_root", F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
+    full = grid.join(per_feature, on=["tree", "feature"], how="left").withColumn(
+        "_gain", F.coalesce("_gain", F.lit(0.0)))
+    total = F.sum("_gain").over(Window.partitionBy("tree"))
+    return full.select(
+        "tree", "feature",
+        (F.col("_gain") / F.col("_root")).alias("decrease"),
+        F.when(total > 0, F.col("_gain") / total).otherwise(F.lit(0.0)).alias("importance"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Scoring
 # ---------------------------------------------------------------------------

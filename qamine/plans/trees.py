@@ -11,7 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qamine.operators.activity import FEATURES_3, FEATURES_5, with_label
-from qamine.operators.tree import ENTROPY, GINI, TreeSpec, grow_forest, score, score_by_tree, training_vectors
+from qamine.operators.tree import (
+    ENTROPY,
+    GINI,
+    TreeSpec,
+    feature_importance,
+    grow_forest,
+    score,
+    score_by_tree,
+    training_vectors,
+)
 from qamine.plans.activity import matrix_view
 from qamine.plans.loading import load_tables, new_store
 from qamine.sources.tables import TableStore
@@ -144,6 +153,21 @@ def tree_training_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def tree_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each activity count drives the five-feature gini and entropy trees.
+
+    One row per criterion and feature: the impurity decrease of the
+    feature's splits per training row, and its share of the tree's total.
+    """
+    store = new_store(spark, "tree-importance")
+    load_tables(spark, source_dir, store)
+    training = training_rows(spark, source_dir, store, FEATURES_5, load=False)
+    nodes = fit_trees(training, FEATURES_5, _both_criteria(), store, "importance")
+    return feature_importance(nodes, FEATURES_5).select(
+        F.col("tree").alias("criterion"), "feature",
+        F.col("decrease").cast("double"), F.col("importance").cast("double"))
+
+
 def fold_of(key: Column, folds: int, seed: int = CV_SEED) -> Column:
     """A fold number in ``[0, folds)`` from a seeded hash of ``key``.
 

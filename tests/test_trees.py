@@ -173,3 +173,27 @@ def test_cross_validation_matches_recursive_trees(spark, data_root, compile_limi
         assert (g["n_rows"], g["correct"], g["folds_used"]) == (len(rows), correct, 3)
         assert g["min_fold_accuracy"] == pytest.approx(min(per_fold))
         assert g["max_fold_accuracy"] == pytest.approx(max(per_fold))
+
+
+def test_feature_importance_matches_recursive_tree(spark, data_root):
+    from qamine.plans.trees import training_rows
+    features = ("num_posts", "num_comments", "num_badges")
+    store = new_store(spark, "test-importance")
+    training = training_rows(spark, f"{data_root}/sf0.01", store, features)
+    rows = [tuple(r[f] for f in features) + (r["label"],) for r in training.collect()]
+    specs = [TreeSpec(GINI, GINI, 10), TreeSpec(ENTROPY, ENTROPY, 10)]
+    nodes = grow_forest(training_vectors(training, features, "label"), specs, features, store, "imp")
+    got = {(r["tree"], r["feature"]): r for r in T.feature_importance(nodes, features).collect()}
+    for spec in specs:
+        tree = brute_tree(rows, len(features), spec.criterion, 10)
+        gain = [0.0] * len(features)
+        for p, node in tree.items():
+            if node["feature"] is not None:
+                kids = tree[p + "L"], tree[p + "R"]
+                gain[node["feature"]] += node["n"] * node["impurity"] - sum(k["n"] * k["impurity"] for k in kids)
+        total = sum(gain)
+        for i, f in enumerate(features):
+            g = got[(spec.name, f)]
+            assert g["decrease"] == pytest.approx(gain[i] / len(rows), abs=1e-12)
+            assert g["importance"] == pytest.approx(gain[i] / total, abs=1e-12)
+        assert sum(got[(spec.name, f)]["importance"] for f in features) == pytest.approx(1.0)
