@@ -256,6 +256,53 @@ def feature_importance(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def leaf_rules(nodes: DataFrame) -> DataFrame:
+    """Each leaf as a rule: the bounds its path puts on each feature, with its class counts.
+
+    A leaf's ancestors are the prefixes of its path, so the prefixes are
+    exploded (one row per level) and joined to the split nodes on
+    ``(tree, path)``; going left bounds the feature from above (``<=``),
+    going right from below (``>``).  Per leaf and feature only the tightest
+    bounds are kept.  ``rule`` renders them in feature-name order, and the
+    root of a tree that never split gets the rule ``TRUE``.
+    """
+    leaves = nodes.where(F.col("is_leaf")).select("tree", "path", "n", "n0", "n1", "prediction")
+    depth = F.length("path")
+    steps = leaves.where(depth > 0).select(
+        "tree", "path", F.explode(F.sequence(F.lit(0), depth - 1)).alias("_i"))
+    splits = nodes.where(~F.col("is_leaf")).select(
+        "tree", F.col("path").alias("_prefix"), "feature", "threshold")
+    bounded = (
+        steps.select("tree", "path",
+                     F.expr("substring(path, 1, _i)").alias("_prefix"),
+                     F.expr("substring(path, _i + 1, 1)").alias("_dir"))
+        .join(splits, on=["tree", "_prefix"])
+        .groupBy("tree", "path", "feature")
+        .agg(F.max(F.when(F.col("_dir") == "R", F.col("threshold"))).alias("lower"),
+             F.min(F.when(F.col("_dir") == "L", F.col("threshold"))).alias("upper"))
+    )
+    conditions = bounded.groupBy("tree", "path").agg(
+        F.array_sort(F.collect_list(F.struct("feature", "lower", "upper"))).alias("conditions"))
+
+    def render(c):
+        low = F.concat(F.lit(" > "), c["lower"].cast("string"))
+        high = F.concat(F.lit(" <= "), c["upper"].cast("string"))
+        both = F.concat(c["lower"].cast("string"), F.lit(" < "), c["feature"], high)
+        return (F.when(c["lower"].isNotNull() & c["upper"].isNotNull(), both)
+                .when(c["lower"].isNotNull(), F.concat(c["feature"], low))
+                .otherwise(F.concat(c["feature"], high)))
+
+    rule = F.when(F.size("conditions") > 0, F.array_join(F.transform("conditions", render), " AND "))
+    with_conditions = leaves.join(conditions, on=["tree", "path"], how="left").withColumn(
+        "conditions", F.coalesce("conditions", F.array().cast(
+            "array<struct<feature:string,lower:double,upper:double>>")))
+    return with_conditions.select(
+        "tree", F.col("path").alias("leaf_path"), "conditions",
+        F.coalesce(rule, F.lit("TRUE")).alias("rule"),
+        "n", "n0", "n1", "prediction",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Scoring
 # ---------------------------------------------------------------------------

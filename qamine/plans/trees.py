@@ -17,6 +17,7 @@ from qamine.operators.tree import (
     TreeSpec,
     feature_importance,
     grow_forest,
+    leaf_rules,
     score,
     score_by_tree,
     training_vectors,
@@ -168,6 +169,19 @@ def tree_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
         F.col("decrease").cast("double"), F.col("importance").cast("double"))
 
 
+def tree_leaf_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every leaf of the three-feature gini and entropy trees as a readable rule with its class counts.
+
+    For reviewing what the exact trees learned: each rule is the chain of
+    feature bounds from the root, reduced to the tightest bound per feature.
+    """
+    store = new_store(spark, "tree-leaf-rules")
+    training = training_rows(spark, source_dir, store, FEATURES_3)
+    nodes = fit_trees(training, FEATURES_3, _both_criteria(), store, "rules3")
+    return leaf_rules(nodes).select(F.col("tree").alias("criterion"), "leaf_path", "conditions", "rule",
+                                    "n", "n0", "n1", "prediction")
+
+
 def fold_of(key: Column, folds: int, seed: int = CV_SEED) -> Column:
     """A fold number in ``[0, folds)`` from a seeded hash of ``key``.
 

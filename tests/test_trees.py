@@ -197,3 +197,45 @@ def test_feature_importance_matches_recursive_tree(spark, data_root):
             assert g["decrease"] == pytest.approx(gain[i] / len(rows), abs=1e-12)
             assert g["importance"] == pytest.approx(gain[i] / total, abs=1e-12)
         assert sum(got[(spec.name, f)]["importance"] for f in features) == pytest.approx(1.0)
+
+
+def test_leaf_rules_match_recursive_tree_paths(spark, data_root):
+    from qamine.plans.trees import training_rows
+    features = ("num_posts", "num_comments", "num_badges")
+    store = new_store(spark, "test-rules")
+    training = training_rows(spark, f"{data_root}/sf0.01", store, features)
+    rows = [tuple(r[f] for f in features) + (r["label"],) for r in training.collect()]
+    nodes = grow_forest(training_vectors(training, features, "label"), [TreeSpec(GINI, GINI, 10)], features,
+                        store, "rules")
+    got = {r["leaf_path"]: r for r in T.leaf_rules(nodes).collect()}
+    tree = brute_tree(rows, len(features), GINI, 10)
+    leaves = {p: node for p, node in tree.items() if node["feature"] is None}
+    assert set(got) == set(leaves)
+    for p, node in leaves.items():
+        bounds = {}
+        for i, step in enumerate(p):
+            parent = tree[p[:i]]
+            lo, hi = bounds.get(features[parent["feature"]], (None, None))
+            t = parent["threshold"]
+            if step == "L":
+                hi = t if hi is None else min(hi, t)
+            else:
+                lo = t if lo is None else max(lo, t)
+            bounds[features[parent["feature"]]] = (lo, hi)
+        g = got[p]
+        assert {c["feature"]: (c["lower"], c["upper"]) for c in g["conditions"]} == bounds
+        assert (g["n"], g["n0"], g["n1"]) == (node["n"], node["n0"], node["n1"])
+        # Every training row that satisfies the rule lands in this leaf.
+        inside = [r for r in rows if all((lo is None or r[features.index(f)] > lo) and
+                                         (hi is None or r[features.index(f)] <= hi)
+                                         for f, (lo, hi) in bounds.items())]
+        assert len(inside) == node["n"]
+
+
+def test_single_leaf_tree_rule_is_true(spark):
+    df = spark.createDataFrame([(0, 0)] + [(4, 1)] * 8, "a bigint, label int")
+    store = new_store(spark, "test-rules-root")
+    nodes = grow_forest(training_vectors(df, ["a"], "label"), both(), ["a"], store, "root")
+    rules = {r["tree"]: r for r in T.leaf_rules(nodes).collect()}
+    assert {r["rule"] for r in rules.values()} == {"TRUE"}
+    assert all(r["conditions"] == [] and r["leaf_path"] == "" for r in rules.values())
