@@ -20,7 +20,8 @@ from qamine.operators.tags import (
     vocabulary,
     vocabulary_terms,
 )
-from qamine.plans.loading import new_store
+from qamine.operators.activity import MIN_REPUTATION
+from qamine.plans.loading import LOADED_TABLES_SQL, load_tables, new_store
 from qamine.session import read_raw
 from qamine.sources.csv import read_csv_by_header, write_csv
 from qamine.sources.tables import TableStore
@@ -112,6 +113,26 @@ def sampled_tag_association(spark: SparkSession, source_dir: str, fraction: floa
     return store.replace("rules", rules)
 
 
+def user_tag_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per training user (above 110 reputation): the vocabulary tags of the questions they asked.
+
+    Ties tag interests to the users of the activity matrix.  A question's
+    asker is the owner of the accepted post with the question's id;
+    ``n_questions`` counts distinct question ids carrying the tag.  Posts
+    are first narrowed to training users' posts, then joined to the
+    exploded baskets on the question id, and counted per ``(user, tag)``.
+    """
+    store = new_store(spark, "user-tag-profiles")
+    t = load_tables(spark, source_dir, store, ["members", "posts"])
+    users = t["members"].where(F.col("reputation") > MIN_REPUTATION).select(F.col("uid").alias("user_id"))
+    askers = t["posts"].select(F.col("pid").alias("id"), F.col("owner_user_id").alias("user_id")).join(
+        users, on="user_id", how="left_semi")
+    tagged = baskets(_lines(spark, source_dir), _vocabulary(spark, source_dir)).select(
+        "id", F.explode("items").alias("tag"))
+    return tagged.join(askers, on="id").groupBy("user_id", "tag").agg(
+        F.count_distinct("id").cast("bigint").alias("n_questions"))
+
+
 # Mining per year runs one FP-growth per calendar year; refuse more groups than this.
 MAX_MINING_YEARS = 500
 
@@ -416,3 +437,10 @@ WHERE tag NOT IN (SELECT tag FROM tag_names WHERE tag IS NOT NULL) GROUP BY tag"
 STREAM_TAG_COUNTS_SQL = _baskets_sql() + """
 SELECT v.tag, CAST(count(b.line_no) AS BIGINT) AS n
 FROM vocab v LEFT JOIN baskets b ON list_contains(b.items, v.tag) GROUP BY v.tag"""
+USER_TAG_PROFILES_SQL = LOADED_TABLES_SQL.rstrip() + ",\n" + _baskets_sql().removeprefix("WITH\n") + """
+SELECT p.owner_user_id AS user_id, t.tag, CAST(count(DISTINCT b.id) AS BIGINT) AS n_questions
+FROM baskets b, unnest(b.items) t(tag)
+JOIN posts_l p ON p.pid = b.id
+JOIN members_l u ON u.uid = p.owner_user_id
+WHERE u.reputation > 110
+GROUP BY p.owner_user_id, t.tag"""

@@ -16,7 +16,7 @@ CASES = [
     (tags, "tag_vocabulary"), (tags, "question_baskets"), (tags, "tag_frequency"), (tags, "frequent_tag_itemsets"),
     (tags, "tag_association"), (tags, "tag_association_full_vocabulary"), (tags, "top_rules_by_lift"),
     (tags, "association_support_sweep"), (tags, "questions_with_tag"), (tags, "tag_matrix_long"),
-    (tags, "tag_baskets_table_replace"), (tags, "tag_pair_counts"), (tags, "unknown_tags"),
+    (tags, "tag_baskets_table_replace"), (tags, "tag_pair_counts"), (tags, "unknown_tags"), (tags, "user_tag_profiles"),
 ]
 
 
