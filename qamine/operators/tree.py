@@ -408,5 +408,11 @@ def _score_by_joins(df: DataFrame, nodes: DataFrame, features: Sequence[str],
         F.col("path").alias("leaf_path"),
         F.col("prediction").cast("int").alias("prediction"),
         (F.col("n1") / F.col("n")).cast("double").alias("p1"),
+        F.lit(True).alias("_found"),
+    )
+    # A row whose tree is not in ``nodes`` never reaches a leaf: all NULL.
+    return (
+        walking.join(leaves, on=on, how="left")
+        .withColumn("leaf_path", F.when(F.col("_found"), F.col("leaf_path")))
+        .drop("_x", "_found")
     )
-    return walking.join(leaves, on=on, how="left").drop("_x")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from qamine.operators import tree as T
-from qamine.operators.tree import ENTROPY, GINI, TreeSpec, grow_forest, score, training_vectors
+from qamine.operators.tree import ENTROPY, GINI, TreeSpec, grow_forest, score, score_by_tree, training_vectors
 from qamine.plans.loading import new_store
 
 
@@ -239,3 +239,31 @@ def test_single_leaf_tree_rule_is_true(spark):
     rules = {r["tree"]: r for r in T.leaf_rules(nodes).collect()}
     assert {r["rule"] for r in rules.values()} == {"TRUE"}
     assert all(r["conditions"] == [] and r["leaf_path"] == "" for r in rules.values())
+
+
+@pytest.mark.parametrize("compile_limit", [T.COMPILE_LIMIT, 0])
+def test_score_by_tree_picks_each_rows_tree(spark, compile_limit):
+    rows = [(i % 7, (i * 3) % 5, int((i % 7) > 3)) for i in range(200)]
+    df = spark.createDataFrame(rows, "a bigint, b bigint, label int")
+    specs = [TreeSpec("deep", GINI, 2), TreeSpec("stump", GINI, 2, 1)]
+    store = new_store(spark, "test-score-by-tree")
+    nodes = grow_forest(training_vectors(df, ["a", "b"], "label"), specs, ["a", "b"], store, "f")
+    named = df.withColumn("which", F.when(F.col("a") < 3, F.lit("deep"))
+                          .when(F.col("a") < 6, F.lit("stump")).otherwise(F.lit("absent")))
+    limit = T.COMPILE_LIMIT
+    try:
+        T.COMPILE_LIMIT = compile_limit
+        got = score_by_tree(named, nodes, ["a", "b"], "which").collect()
+        singles = {name: {(r["a"], r["b"]): (r["leaf_path"], r["prediction"], r["p1"])
+                          for r in score(df, nodes.where(F.col("tree") == name), ["a", "b"]).collect()}
+                   for name in ("deep", "stump")}
+    finally:
+        T.COMPILE_LIMIT = limit
+    assert len(got) == len(rows)
+    for r in got:
+        result = (r["leaf_path"], r["prediction"], r["p1"])
+        if r["which"] == "absent":
+            assert result == (None, None, None)
+        else:
+            assert result == singles[r["which"]][(r["a"], r["b"])]
+            assert len(r["leaf_path"]) <= (1 if r["which"] == "stump" else 10)
