@@ -184,4 +184,6 @@ def quality_report(documents: DataFrame) -> DataFrame:
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The documents that the quality rules keep, with their columns unchanged."""
-    return judge_quality(documents).where("quality.kept").select(*documents.columns)
+    # A filter would make Spark measure every text again to decide it; a generator takes the verdict as it is.
+    row = F.array(F.struct(*(F.col(name) for name in documents.columns)))
+    return judge_quality(documents).select(F.inline(F.when(F.col("quality.kept"), row)))
