@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from qamine.session import new_run_dir
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Characters that mark up or decorate text.
@@ -132,7 +134,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     too little text.  A null text has no words.  Other columns, whatever their
     names, and repeated rows are kept; a column named ``quality`` is replaced.
     """
-    references = language_references(documents)
+    spark = documents.sparkSession
+    folder = new_run_dir(spark, "quality")
+    language_references(documents).write.parquet(folder)
+    references = spark.read.parquet(folder)
     measured = _measured(
         documents.select(F.struct("*").alias("row"), "text", F.coalesce("lang", F.lit("")).alias("language"))
     )
