@@ -182,8 +182,18 @@ def near_duplicate_components(
     prefixes = spark.read.parquet(f"{folder}/prefixes")
     classes = prefixes.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     firsts = prefixes.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    entries = firsts.select("doc_id", F.explode("prefix").alias("element"))
-    groups = entries.groupBy("element").agg(F.min("doc_id").alias("group_id"), F.max("doc_id").alias("last")).where("group_id < last")
+    entries = firsts.select("doc_id", "n_shingles", F.posexplode("prefix").alias("position", "element"))
+    # Two sets whose first common element this is share at most what follows it in either.
+    groups = (
+        entries.groupBy("element")
+        .agg(
+            F.min("doc_id").alias("group_id"),
+            F.count("*").alias("n"),
+            F.sum("n_shingles").alias("total"),
+            F.min(F.col("n_shingles") - F.col("position")).alias("common"),
+        )
+        .where((F.col("n") > 2) | (F.col("n") == 2) & ((100 + percent) * F.col("common") >= percent * F.col("total")))
+    )
     members = entries.join(groups, "element").select("group_id", "doc_id").distinct()
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members").join(firsts.select("doc_id", "n_shingles"), "doc_id")
