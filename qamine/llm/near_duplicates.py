@@ -18,6 +18,8 @@ blocks is compared by a task of its own.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -182,10 +184,14 @@ def near_duplicate_components(
     prefixes = spark.read.parquet(f"{folder}/prefixes")
     classes = prefixes.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     firsts = prefixes.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
+    # Sizes of linked sets are in the same or in neighbouring bands, so each set goes to its own band and the next.
+    # The bands are a little wider than need be, for the rounding of logarithms.
+    band = F.floor(F.log(F.col("n_shingles")) / -math.log(percent / 100 - 0.001)).cast("int")
     entries = firsts.select("doc_id", "n_shingles", F.posexplode("prefix").alias("position", "element"))
+    entries = entries.withColumn("band", F.explode(F.array(band, band + 1)))
     # Two sets whose first common element this is share at most what follows it in either.
     groups = (
-        entries.groupBy("element")
+        entries.groupBy("element", "band")
         .agg(
             F.min("doc_id").alias("group_id"),
             F.count("*").alias("n"),
@@ -194,7 +200,7 @@ def near_duplicate_components(
         )
         .where((F.col("n") > 2) | (F.col("n") == 2) & ((100 + percent) * F.col("common") >= percent * F.col("total")))
     )
-    members = entries.join(groups, "element").select("group_id", "doc_id").distinct()
+    members = entries.join(groups, ["element", "band"]).select("group_id", "doc_id").distinct()
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members").join(firsts.select("doc_id", "n_shingles"), "doc_id")
     blocks = members.groupBy("group_id").agg(F.ceil(F.sum("n_shingles") / block_elements).cast("int").alias("blocks"))
