@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted date-time layouts of the export.
-DATETIME_SPACE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-DATETIME_ISO_MILLIS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{3})$"
-DATETIME_SLASH = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})$"
-DATE_ONLY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+# Accepted date-time layouts of the export; \z, unlike $, allows no final newline.
+DATETIME_SPACE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+DATETIME_ISO_MILLIS = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\.([0-9]{3})\z"
+DATETIME_SLASH = r"^([0-9]{4})/([0-9]{2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\z"
+DATE_ONLY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 SIGNED_INTEGER = r"^[+-]?[0-9]+$"
 
 

@@ -39,6 +39,22 @@ def parse_tags(tags: Column) -> Column:
     return F.array_distinct(F.filter(found, lambda t: t != F.lit("")))
 
 
+def enclosed_texts(tags: Column) -> Column:
+    """Every distinct text between a '<' and any later '>' of the row.
+
+    These are the tags whose packed form occurs literally in it: ``<a<b>``
+    holds ``a<b`` and ``b``.
+    """
+    opened = F.split(F.coalesce(tags, F.lit("")), "<")
+
+    def closed(after: Column) -> Column:
+        parts = F.split(after, ">")
+        return F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda _, i: F.array_join(F.slice(parts, 1, i + 1), ">"))
+
+    rests = F.transform(F.slice(opened, 2, F.size(opened)), lambda _, i: F.array_join(F.slice(opened, i + 2, F.size(opened)), "<"))
+    return F.array_distinct(F.flatten(F.transform(rests, closed)))
+
+
 def basket(tags: Column, vocabulary: Sequence[str]) -> Column:
     """The vocabulary tags whose ``<t>`` occurs literally in ``tags``, sorted by code point.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from qamine.functions.tags import basket, has_tag, id_label, parse_tags, tag_token
+from qamine.functions.tags import basket, enclosed_texts, has_tag, id_label, parse_tags, tag_token
 
 # The mining vocabulary is the first hundred rows of the tag file.
 VOCABULARY_ROWS = 100
@@ -62,14 +62,14 @@ def baskets(lines: DataFrame, vocab: DataFrame, terms: list[str] | None = None,
 
     A tag t is carried when ``<t>`` occurs literally and case-sensitively.
     A vocabulary small enough to inline is matched inside each row with no
-    shuffle; a larger one is matched by exploding the line's packed tags and
-    joining them to the vocabulary on the tag value.
+    shuffle; for a larger one, every text that the line encloses in ``<`` and
+    ``>`` is looked up in the vocabulary by a join.  Both give the same baskets.
     """
     if terms is None:
         terms = vocabulary_terms(vocab)
     if terms is not None:
         return lines.select("line_no", "id", *keep, basket(F.col("tags"), terms).alias("items"))
-    tokens = lines.select("line_no", F.explode(parse_tags(F.col("tags"))).alias("tag"))
+    tokens = lines.select("line_no", F.explode(enclosed_texts(F.col("tags"))).alias("tag"))
     matched = tokens.join(vocab.select("tag"), on="tag", how="left_semi")
     found = matched.groupBy("line_no").agg(F.array_sort(F.collect_set("tag")).alias("found"))
     return lines.join(found, on="line_no", how="left").select(

@@ -310,6 +310,8 @@ def leaf_rules(nodes: DataFrame) -> DataFrame:
 def _compiled(nodes: list[dict], features: Sequence[str]) -> Column:
     """Nested CASE giving ``struct(leaf_path, prediction, p1)`` for one tree."""
     by_path = {r["path"]: r for r in nodes}
+    if not by_path:  # grown from no rows
+        return F.lit(None).cast("struct<leaf_path: string, prediction: int, p1: double>")
 
     def build(path: str) -> Column:
         r = by_path[path]

@@ -133,13 +133,8 @@ def user_tag_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
         F.count_distinct("id").cast("bigint").alias("n_questions"))
 
 
-# Mining per year runs one FP-growth per calendar year; refuse more groups than this.
-MAX_MINING_YEARS = 500
-
-
 def association_rules_by_year(spark: SparkSession, source_dir: str, min_support: float = MIN_SUPPORT,
-                              min_confidence: float = MIN_CONFIDENCE,
-                              max_years: int = MAX_MINING_YEARS) -> DataFrame:
+                              min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Association rules between vocabulary tags, mined separately per question creation year.
 
     Shows how topic clusters drift: each year's rules use that year's
@@ -148,16 +143,14 @@ def association_rules_by_year(spark: SparkSession, source_dir: str, min_support:
     ``year`` NULL.  Baskets are built once and stored with their year; each
     year's itemsets are then mined by FP-growth over that year's slice
     (a pushed-down filter on the stored baskets), one distributed fit per
-    year.  The number of years is checked before any fit.
+    year.
     """
     store = new_store(spark, "association-by-year")
     vocab = _vocabulary(spark, source_dir)
     lines = question_lines(read_raw(spark, source_dir, "question_posts"), keep=("creation_date",))
     dated = lines.withColumn("year", F.year(parse_datetime_text(F.col("creation_date"))).cast("int"))
     stored = store.replace("baskets_by_year", baskets(dated, vocab, keep=("year",)))
-    years = [r["year"] for r in stored.select("year").distinct().limit(max_years + 1).collect()]
-    if len(years) > max_years:
-        raise ValueError(f"more than {max_years} years to mine: raise max_years")
+    years = [r["year"] for r in stored.select("year").distinct().collect()]
     parts = []
     for year in sorted(years, key=lambda y: (y is None, y or 0)):
         label = f"_{year}" if year is not None else "_undated"

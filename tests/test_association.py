@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from qamine.functions.tags import has_tag, parse_tags
+from qamine.operators import association as A
+from qamine.operators import tags as T
 from qamine.operators.association import association_rules, frequent_itemsets
 from qamine.operators.tags import baskets, question_lines, tag_pairs, vocabulary
 
@@ -163,3 +165,24 @@ def test_rule_drift_summarises_the_yearly_rules(spark, data_root):
         assert d["lift_change"] == pytest.approx(pts[-1][1] - pts[0][1])
         steps = [abs(b[1] - a[1]) for a, b in zip(pts, pts[1:])]
         assert d["max_lift_step"] == (pytest.approx(max(steps)) if steps else None)
+
+
+def test_literal_tags_are_found_at_any_vocabulary_size(spark):
+    lines = spark.createDataFrame([(1, 1, "<a<b>"), (2, 2, "<x>y>"), (3, 3, "<a><b>"), (4, 4, None), (5, 5, ">a<")], "line_no long, id long, tags string")
+    vocab = spark.createDataFrame([(i, t) for i, t in enumerate(["a", "b", "a<b", "x", "x>y", "a><b"])], "position int, tag string")
+    inline = T.baskets(lines, vocab, terms=["a", "b", "a<b", "x", "x>y", "a><b"])
+    limit, T.INLINE_VOCABULARY_LIMIT = T.INLINE_VOCABULARY_LIMIT, 1
+    try:
+        joined = T.baskets(lines, vocab)
+    finally:
+        T.INLINE_VOCABULARY_LIMIT = limit
+    found = {r["line_no"]: r["items"] for r in joined.collect()}
+    assert found == {r["line_no"]: r["items"] for r in inline.collect()}
+    assert found == {1: ["a<b", "b"], 2: ["x", "x>y"], 3: ["a", "a><b", "b"], 4: [], 5: []}
+
+
+def test_large_itemsets_have_rules(spark):
+    items = [f"t{i:02}" for i in range(22)]
+    itemsets = spark.createDataFrame([(items, 22, 3), (items[:-1], 21, 3), (items[-1:], 1, 9)], "items array<string>, size int, freq long")
+    rules = A.confident_splits(itemsets, 1.0).collect()
+    assert [(r["antecedent"], r["consequent"]) for r in rules] == [(items[:-1], items[-1:])]

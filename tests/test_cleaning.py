@@ -23,6 +23,9 @@ def one(spark, value, expr, schema="s string"):
     ("2010-07-19T06:55:01.123", dt.datetime(2010, 7, 19, 6, 55, 1, 123000)),
     ("2010/07/19 6:55", dt.datetime(2010, 7, 19, 6, 55)),
     ("2010/07/19 16:55", dt.datetime(2010, 7, 19, 16, 55)),
+    ("2010-07-19 06:55:01\n", None),
+    ("2010-07-19T06:55:01.123\n", None),
+    ("2010/07/19 6:55\n", None),
     ("0000-00-00 00:00:00", None),
     ("2015-02-30 10:00:00", None),
     ("2015-02-28 24:00:00", None),
@@ -69,3 +72,7 @@ def test_text_repairs(spark):
     assert one(spark, long, lambda c: truncate_text(c, 255)) == "é" * 255
     emoji = "😀" * 256
     assert one(spark, emoji, lambda c: truncate_text(c, 255)) == "😀" * 255
+
+
+def test_date_text_with_a_final_newline_is_no_date(spark):
+    assert one(spark, "2010-07-19\n", parse_date_text) is None
