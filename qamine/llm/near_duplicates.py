@@ -8,9 +8,13 @@ come first here, so unrelated documents hardly meet:
 2. Documents that share a prefix element form a group, named after its first
    document.  The groups of one family of copies have the same name, so they
    are one group and its members are sent and compared once.
-3. A group's sets are compared exactly.  It returns the components that it
-   finds, not its pairs, so thousands of near copies give thousands of rows.
-4. The components of all groups are joined up.
+3. A group's members are filtered by signatures, which count a set's elements by
+   hash bucket.  Two signatures bound what their sets can share, so the filter
+   loses no link, and they take a small part of the sets' space.
+4. The sets of those that remain are compared exactly.  A group returns the
+   components that it finds, not its pairs, so thousands of near copies give
+   thousands of rows.
+5. The components of all groups are joined up.
 
 Groups that exceed a task's share are dealt into blocks, and each pair of
 blocks is compared by a task of its own.
@@ -19,6 +23,7 @@ blocks is compared by a task of its own.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +41,9 @@ FREQUENCY_BITS = 17
 #: Set elements that one task compares at a time; a pair of blocks has twice as many.
 BLOCK_ELEMENTS = 1_000_000
 
+#: So many times more elements fit when only their signatures are compared.
+SIGNATURE_FACTOR = 4
+
 
 def _lowered(texts: pa.Array) -> tuple[list[bytes], np.ndarray]:
     """Words and starts of the texts with A-Z as a-z."""
@@ -99,39 +107,52 @@ def _set_column(size: int, shared) -> Column:
     return build.asNondeterministic()("text")
 
 
+def signature(elements: np.ndarray) -> np.ndarray:
+    """How many elements fall into each hash bucket, with two to four elements a bucket on average.
+
+    The number of buckets is a power of two, so a longer signature can be folded to a shorter one's length.
+    """
+    buckets = 1 << max(len(elements).bit_length() - 2, 0)
+    return np.bincount((elements & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets).astype(np.uint8)
+
+
 def _prefix_column(size: int, percent: int, shared) -> Column:
-    """Per text the size of its set, a digest of it, and its prefix."""
+    """Per text the size of its set, a digest of it, its prefix and its signature."""
 
-    @F.arrow_udf("n_shingles long, digest binary, prefix array<long>")
+    @F.arrow_udf("n_shingles long, digest binary, prefix array<long>, signature binary")
     def build(texts: pa.Array) -> pa.Array:
-        sizes, digests, prefixes = [], [], []
+        sizes, digests, prefixes, signatures = [], [], [], []
         for part in chunks(texts):
             for found in shingle_sets(part, size, shared.value):
                 n = len(found)
                 sizes.append(n)
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()) if n else None)
+                signatures.append(signature(found).tobytes())
                 prefixes.append(found[: n - (percent * n + 99) // 100 + 1] if n else found)
         flat = np.concatenate(prefixes).view(np.int64) if prefixes else np.zeros(0, np.int64)
         lengths = np.array([len(p) for p in prefixes], np.int64)
         return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), list_array(pa.array(flat), lengths)],
-            names=["n_shingles", "digest", "prefix"],
+            [
+                pa.array(sizes, pa.int64()),
+                pa.array(digests, pa.binary()),
+                list_array(pa.array(flat), lengths),
+                pa.array(signatures, pa.binary()),
+            ],
+            names=["n_shingles", "digest", "prefix", "signature"],
         )
 
     return build.asNondeterministic()("text")
 
 
-def linked_members(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """(member, first member of its component) for members that some chain of similar sets connects.
+def _components(
+    ids: np.ndarray, sizes: np.ndarray, common: Callable[[int, np.ndarray], np.ndarray], percent: int
+) -> list[tuple[int, int]]:
+    """(member, first member of its component) for members that some chain of links connects.
 
-    Each member is compared once with those that nothing has reached yet and
-    whose size allows a link.
+    ``sizes`` ascend, and ``common(member, others)`` tells how many elements
+    each of the others shares with the member.  Each member is compared once
+    with those that nothing has reached yet and whose size allows a link.
     """
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    ids, sizes = ids[order], np.array([len(sets[i]) for i in order], np.int64)
-    elements, codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
-    bounds = np.concatenate([[0], np.cumsum(sizes)])
-    present = np.zeros(len(elements), bool)
     open_ = np.ones(len(ids), bool)
     links = []
     for seed in range(len(ids)):
@@ -141,20 +162,13 @@ def linked_members(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
         component, queue = [seed], [seed]
         while queue:
             at = queue.pop()
-            own = codes[bounds[at] : bounds[at + 1]]
             low = np.searchsorted(100 * sizes, percent * sizes[at])
             high = np.searchsorted(percent * sizes, 100 * sizes[at], side="right")
             others = low + np.flatnonzero(open_[low:high])
             if not len(others):
                 continue
-            present[own] = True
-            if 2 * len(others) > high - low:
-                common = np.add.reduceat(present[codes[bounds[low] : bounds[high]]], bounds[low:high] - bounds[low], dtype=np.int64)
-                common = common[others - low]
-            else:
-                common = np.array([np.count_nonzero(present[codes[bounds[o] : bounds[o + 1]]]) for o in others])
-            present[own] = False
-            near = others[100 * common >= percent * (sizes[at] + sizes[others] - common)]
+            shared = common(at, others)
+            near = others[100 * shared >= percent * (sizes[at] + sizes[others] - shared)]
             open_[near] = False
             component += near.tolist()
             queue += near.tolist()
@@ -164,6 +178,62 @@ def linked_members(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> lis
     return links
 
 
+def linked_members(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """(member, first member of its component) for members that some chain of similar sets connects."""
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sizes = np.array([len(sets[i]) for i in order], np.int64)
+    elements, codes = np.unique(np.concatenate([sets[i] for i in order]), return_inverse=True)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    present = np.zeros(len(elements), bool)
+
+    def common(at: int, others: np.ndarray) -> np.ndarray:
+        own = codes[bounds[at] : bounds[at + 1]]
+        low, high = others[0], others[-1] + 1
+        present[own] = True
+        if 2 * len(others) > high - low:
+            found = np.add.reduceat(present[codes[bounds[low] : bounds[high]]], bounds[low:high] - bounds[low], dtype=np.int64)
+            found = found[others - low]
+        else:
+            found = np.array([np.count_nonzero(present[codes[bounds[o] : bounds[o + 1]]]) for o in others])
+        present[own] = False
+        return found
+
+    return _components(ids[order], sizes, common, percent)
+
+
+def plausible_members(ids: np.ndarray, sizes: np.ndarray, signatures: list[bytes], percent: int) -> list[tuple[int, int]]:
+    """The same by signatures: what ``linked_members`` connects is connected here too, and little else."""
+    order = np.argsort(sizes, kind="stable")
+    sizes = sizes[order]
+    counts = [np.frombuffer(signatures[i], np.uint8) for i in order]
+    lengths = np.array([len(c) for c in counts])
+    folded: dict[int, tuple[int, np.ndarray]] = {}
+
+    def common(at: int, others: np.ndarray) -> np.ndarray:
+        length = min(lengths[at], lengths[others[0]])
+        if length not in folded:
+            # Linked sizes differ by a bounded factor, and so do the lengths compared at a time.
+            first, end = np.searchsorted(lengths, [length, 2 * length * 10_000 // percent**2 + 1])
+            folded[length] = first, np.stack([c.reshape(-1, length).sum(axis=0, dtype=np.uint8) for c in counts[first:end]])
+        first, rows = folded[length]
+        return np.minimum(rows[others - first], rows[at - first]).sum(axis=1, dtype=np.int64)
+
+    return _components(ids[order], sizes, common, percent)
+
+
+def _link_table(links: list[tuple[int, int]]) -> pa.Table:
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _dealt(members: DataFrame, block_elements: int) -> DataFrame:
+    """Adds the pairs of blocks (``low``, ``high``) that each member of a group is compared in."""
+    blocks = members.groupBy("group_id").agg(F.ceil(F.sum("n_shingles") / block_elements).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = members.join(blocks, "group_id").withColumn("own", own)
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.select(*members.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+
 def near_duplicate_components(
     documents: DataFrame, shingle: int = 5, percent: int = 80, block_elements: int = BLOCK_ELEMENTS
 ) -> DataFrame:
@@ -183,46 +253,40 @@ def near_duplicate_components(
     )
     prefixes = spark.read.parquet(f"{folder}/prefixes")
     classes = prefixes.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
+    classes.write.parquet(f"{folder}/classes")
+    classes = spark.read.parquet(f"{folder}/classes")
     firsts = prefixes.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
     # Sizes of linked sets are in the same or in neighbouring bands, so each set goes to its own band and the next.
     # The bands are a little wider than need be, for the rounding of logarithms.
     band = F.floor(F.log(F.col("n_shingles")) / -math.log(percent / 100 - 0.001)).cast("int")
-    entries = firsts.select("doc_id", "n_shingles", F.posexplode("prefix").alias("position", "element"))
-    entries = entries.withColumn("band", F.explode(F.array(band, band + 1)))
-    # Two sets whose first common element this is share at most what follows it in either.
-    groups = (
-        entries.groupBy("element", "band")
-        .agg(
-            F.min("doc_id").alias("group_id"),
-            F.count("*").alias("n"),
-            F.sum("n_shingles").alias("total"),
-            F.min(F.col("n_shingles") - F.col("position")).alias("common"),
-        )
-        .where((F.col("n") > 2) | (F.col("n") == 2) & ((100 + percent) * F.col("common") >= percent * F.col("total")))
-    )
-    members = entries.join(groups, ["element", "band"]).select("group_id", "doc_id").distinct()
-    members.write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members").join(firsts.select("doc_id", "n_shingles"), "doc_id")
-    blocks = members.groupBy("group_id").agg(F.ceil(F.sum("n_shingles") / block_elements).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    dealt = (
-        members.join(blocks, "group_id")
-        .select("group_id", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("group_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))).alias("to"))
+    entries = firsts.select("doc_id", F.explode("prefix").alias("element"), band.alias("band"))
+    entries = entries.select("doc_id", F.explode(F.array(F.xxhash64("element", "band"), F.xxhash64("element", F.col("band") + 1))).alias("key"))
+    groups = entries.groupBy("key").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("n")).where("n > 1")
+    entries.join(groups, "key").select("group_id", "doc_id").distinct().write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members").join(firsts.select("doc_id", "n_shingles", "signature"), "doc_id")
+
+    def filter_(table: pa.Table) -> pa.Table:
+        ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
+        return _link_table(plausible_members(ids, sizes, table["signature"].to_pylist(), percent))
+
+    plausible = (
+        _dealt(members, SIGNATURE_FACTOR * block_elements).groupBy("group_id", "low", "high").applyInArrow(filter_, "a long, b long")
     )
+    plausible = plausible.select(F.col("b").alias("group_id"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    plausible.write.parquet(f"{folder}/plausible")
+    members = spark.read.parquet(f"{folder}/plausible").join(prefixes.select("doc_id", "n_shingles"), "doc_id")
+    places = _dealt(members, block_elements).groupBy("doc_id").agg(F.collect_list(F.struct("group_id", "low", "high")).alias("to"))
+    places.write.parquet(f"{folder}/places")
     sent = (
-        documents.join(dealt, "doc_id")
+        documents.join(spark.read.parquet(f"{folder}/places"), "doc_id")
         .select("doc_id", _set_column(shingle, levels).alias("elements"), "to")
         .select("doc_id", "elements", F.explode("to").alias("to"))
         .select("to.*", "doc_id", "elements")
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_numpy()
         sets = [row.values.to_numpy().view(np.uint64) for row in table["elements"]]
-        links = linked_members(ids, sets, percent)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        return _link_table(linked_members(table["doc_id"].to_numpy(), sets, percent))
 
     links = sent.groupBy("group_id", "low", "high").applyInArrow(compare, "a long, b long")
     found = connected_components(links).withColumnRenamed("node", "class_id")
@@ -234,5 +298,8 @@ def near_duplicate_components(
 
 def keep_one_of_each(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """The document with the smallest id of each near-duplicate component, with all its columns."""
+    spark = documents.sparkSession
+    kept = f"{new_run_dir(spark, 'near-duplicates')}/kept"
     found = near_duplicate_components(documents, shingle, percent)
-    return documents.join(found.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi").select(*documents.columns)
+    found.where("component_id = doc_id").select("doc_id").write.parquet(kept)
+    return documents.join(spark.read.parquet(kept), "doc_id", "left_semi").select(*documents.columns)
