@@ -22,7 +22,7 @@ from qamine.operators.tags import (
 )
 from qamine.operators.activity import MIN_REPUTATION
 from qamine.plans.loading import LOADED_TABLES_SQL, load_tables, new_store
-from qamine.session import read_raw
+from qamine.session import read_raw, shared_dir
 from qamine.sources.csv import read_csv_by_header, write_csv
 from qamine.sources.tables import TableStore
 
@@ -283,8 +283,11 @@ def tag_matrix_csv_export(spark: SparkSession, source_dir: str, path: str | None
 
 def tag_baskets_table_replace(spark: SparkSession, source_dir: str, table: str = "question_baskets",
                               store: TableStore | None = None) -> DataFrame:
-    """Saves the question baskets under a fixed table name, replacing any earlier table of that name."""
-    store = store or new_store(spark, "baskets-table")
+    """Saves the question baskets under a fixed table name, replacing any earlier table of that name.
+
+    Without a ``store`` the table is in the database ``qamine_baskets``.
+    """
+    store = store or TableStore(spark, f"{shared_dir(spark)}/qamine/baskets", "qamine_baskets")
     return store.replace(table, question_baskets(spark, source_dir))
 
 

@@ -49,14 +49,24 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame, key: str | None = None) -> DataFrame:
         """Appends ``df``, creating the table if absent."""
+        if not self.exists(name):
+            return self.replace(name, df, key)
         self._writer(df, key, "append").saveAsTable(self.qualified(name))
         return self.read(name)
 
     def replace(self, name: str, df: DataFrame, key: str | None = None) -> DataFrame:
-        """Replaces the whole table, whatever its earlier schema; creates it if absent."""
-        if self.exists(name):
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-        self._writer(df, key, "overwrite").saveAsTable(self.qualified(name))
+        """Replaces the whole table, whatever its earlier schema; creates it if absent.
+
+        The new rows are written to a folder of their own before they take the
+        name, so ``df`` may read the old table, and a run that stops while
+        writing changes nothing and leaves nothing in a later run's way.  The
+        old table's files stay for jobs that still read them.
+        """
+        fresh = f"{name}_{uuid.uuid4().hex[:12]}"
+        writer = self._writer(df, key, "errorifexists").option("path", self.path(f"tables/{fresh}"))
+        writer.saveAsTable(self.qualified(fresh))
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(fresh)} RENAME TO {self.qualified(name)}")
         return self.read(name)
 
     def insert_ignore(self, name: str, df: DataFrame, key: str) -> DataFrame:
