@@ -144,3 +144,22 @@ def test_pipeline_runs_all_stages(spark, make_documents, tmp_path):
     spark.createDataFrame([(1, " ".join(bodies[1].split()[:12]))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in mix} == set(range(40)) - {1} and {r.copies for r in mix} == {1}
+
+
+def test_signatures_lose_no_link_and_refuse_unrelated_sets():
+    draws = np.random.default_rng(5)
+    sets = []
+    for _ in range(40):
+        first = draws.integers(0, 1 << 63, int(draws.integers(1, 900)), np.uint64)
+        for _ in range(3):
+            changed = draws.random(len(first)) < draws.choice([0.02, 0.08, 0.15])
+            sets.append(np.unique(np.where(changed, draws.integers(0, 1 << 63, len(first), np.uint64), first)))
+    ids, sizes = np.arange(len(sets)), np.array([len(s) for s in sets])
+    signatures = [near_duplicates.signature(s).tobytes() for s in sets]
+    for percent in (50, 80, 90):
+        exact = near_duplicates.linked_members(ids, sets, percent)
+        plausible = dict(near_duplicates.plausible_members(ids, sizes, signatures, percent))
+        assert exact
+        assert all(plausible.get(a, a) == plausible.get(b, b) for a, b in exact)
+    large = [(a, b) for a, b in plausible.items() if sizes[a] > 100]
+    assert large and all(a // 3 == b // 3 for a, b in large)
