@@ -1,7 +1,7 @@
 """Log-probabilities of whole documents, by word counts and by a gated recurrent network.
 
 The counts of all training documents give the first score and the vocabulary.
-The network learns in Spark's tasks: in each round every task trains on some of
+The network learns in Spark's tasks: in each round every task trains on a share of
 its documents, and the tasks' weights are averaged.
 """
 
@@ -22,8 +22,8 @@ END = b"\n"
 #: Commonest tokens whose counts the tasks hold; the others are looked up by a join.
 HELD_COUNTS = 400_000
 
-#: Rounds of training, and the share of the training documents in each: one in so many.
-ROUNDS, ONE_IN = 3, 16
+#: Rounds of training, after each of which the tasks' weights are averaged; every training document is in one of them.
+ROUNDS = 3
 
 #: Bytes of text that a task reads side by side.
 READ_BYTES = 24 << 20
@@ -95,7 +95,7 @@ def vocabulary(counts: DataFrame) -> Vocabulary:
 
 
 def train_network(texts: DataFrame, shared) -> np.ndarray:
-    """The network's weights after ``ROUNDS`` rounds over documents of ``texts`` (doc_id, text)."""
+    """The network's weights after ``ROUNDS`` rounds, which together cover every document of ``texts`` (doc_id, text)."""
     weights = model.packed(model.untrained(shared.value.word_counts, shared.value.other))
     for number in range(ROUNDS):
         given = texts.sparkSession.sparkContext.broadcast(weights)
@@ -113,7 +113,7 @@ def train_network(texts: DataFrame, shared) -> np.ndarray:
                     [pa.array(np.arange(len(flat))), pa.array(flat), pa.array(np.full(len(flat), n))], names=["place", "weight", "n"]
                 )
 
-        chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ONE_IN)) == number).select("text")
+        chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).select("text")
         learned = chosen.mapInArrow(learn, "place long, weight double, n long").groupBy("place")
         learned = learned.agg((F.sum("weight") / F.sum("n")).alias("weight")).toPandas()
         if len(learned):

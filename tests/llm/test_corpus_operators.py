@@ -137,6 +137,14 @@ def test_document_scores_by_counts(make_documents):
         assert rows[i].score < 0
 
 
+def test_network_learns_from_every_training_document(spark, make_documents):
+    texts = make_documents(["one two three four"] * 6).select("doc_id", "text")
+    shared = spark.sparkContext.broadcast(scoring.vocabulary(scoring.token_counts(texts)))
+    nothing = scoring.train_network(texts.limit(0), shared)
+    for number in range(6):
+        assert not np.array_equal(scoring.train_network(texts.where(F.col("doc_id") == number), shared), nothing)
+
+
 def test_pipeline_runs_all_stages(spark, make_documents, tmp_path):
     rng = random.Random(9)
     bodies = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=60)) for _ in range(40)]
