@@ -1,7 +1,11 @@
 """A gated recurrent network over word classes, in numpy, that reads many texts side by side.
 
 The output is factored: first the class of the next token, then the token
-within its class.  Training cuts the gradient after a window of steps, but the
+within its class.  The commonest words have weights of their own in their class.
+All others are one class with classes nested in it, whose number and size follow
+the vocabulary: a word's weights are the sum of those of its places on each
+level, so that every word is predicted from what came before, and the cost of a
+token grows with the cube root of the vocabulary.  Training cuts the gradient after a window of steps, but the
 state always runs on from the start of a text to its end.
 """
 
@@ -12,33 +16,53 @@ from collections.abc import Iterator
 import numpy as np
 
 HIDDEN = 16
-#: Words that the network tells apart, in classes of equal size, the commonest ones first.
+#: Words with weights of their own, in classes of equal size, the commonest ones first.
 CLASSES, CLASS_SIZE = 16, 64
 WORDS = CLASSES * CLASS_SIZE
-#: All other tokens are one output class, and as many inputs by a hash.
-OTHER_INPUTS = 64
-#: Input before the first token of a text.
-START = WORDS + OTHER_INPUTS
+#: Levels of nested classes that hold the other words, and hashed inputs for these words, per class of a level.
+LEVELS, INPUTS_PER_CLASS = 3, 4
 
 #: Steps of a window and texts read side by side while training.
 STEPS, SIDE_BY_SIDE = 16, 128
 
-SHAPES = {
-    "inputs": (START + 1, 3 * HIDDEN),
-    "gates": (HIDDEN, 2 * HIDDEN),
-    "recall": (HIDDEN, HIDDEN),
-    "classes": (HIDDEN, CLASSES + 1),
-    "class_bias": (CLASSES + 1,),
-    "words": (CLASSES, HIDDEN, CLASS_SIZE),
-    "word_bias": (CLASSES, CLASS_SIZE),
-}
-
 Weights = dict[str, np.ndarray]
 
 
-def unpacked(flat: np.ndarray) -> Weights:
+def shapes(width: int) -> dict[str, tuple[int, ...]]:
+    """Shapes of the weights if the other words' levels have ``width`` classes each; the last input starts a text."""
+    return {
+        "inputs": (WORDS + INPUTS_PER_CLASS * width + 1, 3 * HIDDEN),
+        "gates": (HIDDEN, 2 * HIDDEN),
+        "recall": (HIDDEN, HIDDEN),
+        "classes": (HIDDEN, CLASSES + 1),
+        "class_bias": (CLASSES + 1,),
+        "words": (CLASSES, HIDDEN, CLASS_SIZE),
+        "word_bias": (CLASSES, CLASS_SIZE),
+        "others": (LEVELS, HIDDEN, width),
+    }
+
+
+def nested_classes(counts: np.ndarray) -> list[np.ndarray]:
+    """For each level, the log counts of the members of its classes, a row per class, for other words of these counts."""
+    width = 1
+    while width**LEVELS < len(counts):
+        width += 1
+    members, levels = np.zeros(width**LEVELS), []
+    members[: len(counts)] = counts
+    for _ in range(LEVELS):
+        members = members.reshape(-1, width)
+        levels.insert(0, np.log(np.maximum(members, 1e-30)).astype(np.float32))
+        members = members.sum(axis=1)
+    return levels
+
+
+#: The levels of a vocabulary that has a single other word.
+ONE_OTHER = nested_classes(np.ones(1))
+
+
+def unpacked(flat: np.ndarray, width: int) -> Weights:
     weights, at = {}, 0
-    for name, shape in SHAPES.items():
+    for name, shape in shapes(width).items():
         size = int(np.prod(shape))
         weights[name] = flat[at : at + size].reshape(shape).astype(np.float32)
         at += size
@@ -46,18 +70,19 @@ def unpacked(flat: np.ndarray) -> Weights:
 
 
 def packed(weights: Weights) -> np.ndarray:
-    return np.concatenate([weights[name].ravel() for name in SHAPES])
+    return np.concatenate([weights[name].ravel() for name in shapes(1)])
 
 
-def untrained(counts: np.ndarray, other: float) -> Weights:
+def untrained(counts: np.ndarray, other: float, width: int = 1) -> Weights:
     """Weights that predict each word by its count, and the other tokens by theirs, whatever came before."""
     rng = np.random.default_rng(5)
-    weights = {name: (rng.standard_normal(shape) * 0.1).astype(np.float32) for name, shape in SHAPES.items()}
+    weights = {name: (rng.standard_normal(shape) * 0.1).astype(np.float32) for name, shape in shapes(width).items()}
     by_class = np.log(np.maximum(counts, 1e-3)).reshape(CLASSES, CLASS_SIZE)
     weights["word_bias"] = by_class.astype(np.float32)
     weights["class_bias"] = np.log([*counts.reshape(CLASSES, CLASS_SIZE).sum(axis=1) + 1e-3, other + 1e-3]).astype(np.float32)
     weights["classes"] *= 0
     weights["words"] *= 0
+    weights["others"] *= 0
     return weights
 
 
@@ -105,15 +130,25 @@ def _read(weights, tokens, inputs, starts, side_by_side):
         trace = []
         for step in range(steps):
             at = positions + step
-            before = np.full(len(texts), START) if begins and step == 0 else inputs[at - 1]
+            before = np.full(len(texts), len(weights["inputs"]) - 1) if begins and step == 0 else inputs[at - 1]
             new, *parts = _step(weights, state, before)
             trace.append((before, state, new, *parts))
             state = new
         yield texts, tokens[(positions + np.arange(steps)[:, None]).ravel()], trace
 
 
-def log_likelihoods(weights: Weights, tokens: np.ndarray, inputs: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The natural log-probability of each text's tokens; one from ``WORDS`` on counts as the class of other tokens."""
+def _predicted_others(weights: Weights, levels: list[np.ndarray], states: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each level, the log-probabilities of the members of each word's class, and which member leads to the word."""
+    width = levels[0].shape[1]
+    for level, logs in enumerate(levels):
+        member = others // width ** (LEVELS - 1 - level)
+        yield _log_softmax(states @ weights["others"][level] + logs[member // width]), member % width
+
+
+def log_likelihoods(
+    weights: Weights, tokens: np.ndarray, inputs: np.ndarray, starts: np.ndarray, levels: list[np.ndarray] = ONE_OTHER
+) -> np.ndarray:
+    """The natural log-probability of each text's tokens; those from ``WORDS`` on are the other words, in the order of ``levels``."""
     totals = np.zeros(len(starts) - 1)
     for texts, wanted, trace in _read(weights, tokens, inputs, starts, 4096):
         states = np.concatenate([t[2] for t in trace])
@@ -126,11 +161,16 @@ def log_likelihoods(weights: Weights, tokens: np.ndarray, inputs: np.ndarray, st
             if len(rows):
                 inner = _log_softmax(states[rows] @ weights["words"][k] + weights["word_bias"][k])
                 found[rows] += inner[np.arange(len(rows)), wanted[rows] - k * CLASS_SIZE]
+        rows = order[edges[CLASSES] :]
+        for inner, member in _predicted_others(weights, levels, states[rows], wanted[rows] - WORDS):
+            found[rows] += inner[np.arange(len(rows)), member]
         totals[texts] += found.reshape(len(trace), len(texts)).sum(axis=0)
     return totals
 
 
-def train(weights: Weights, tokens: np.ndarray, inputs: np.ndarray, starts: np.ndarray, rate: float = 0.03) -> Weights:
+def train(
+    weights: Weights, tokens: np.ndarray, inputs: np.ndarray, starts: np.ndarray, levels: list[np.ndarray] = ONE_OTHER, rate: float = 0.03
+) -> Weights:
     """The weights after one pass over the texts, by gradients of one window each and AdaGrad steps."""
     weights = {name: w.copy() for name, w in weights.items()}
     seen = {name: np.full_like(w, 1e-4) for name, w in weights.items()}
@@ -151,19 +191,29 @@ def train(weights: Weights, tokens: np.ndarray, inputs: np.ndarray, starts: np.n
                 error[np.arange(len(rows)), wanted[rows] - k * CLASS_SIZE] -= 1
                 slope["words"][k], slope["word_bias"][k] = states[rows].T @ error, error.sum(axis=0)
                 back[rows] += error @ weights["words"][k].T
+        rows = order[edges[CLASSES] :]
+        for level, (inner, member) in enumerate(_predicted_others(weights, levels, states[rows], wanted[rows] - WORDS)):
+            error = np.exp(inner)
+            error[np.arange(len(rows)), member] -= 1
+            slope["others"][level] = states[rows].T @ error
+            back[rows] += error @ weights["others"][level].T
         back = back.reshape(len(trace), -1, HIDDEN)
-        later = np.zeros_like(back[0])
+        later, to_inputs = np.zeros_like(back[0]), np.empty((*back.shape[:2], 3 * HIDDEN), np.float32)
         for step in range(len(trace) - 1, -1, -1):
-            before, state, _, keep, reset, recalled, fresh = trace[step]
+            _, state, _, keep, reset, recalled, fresh = trace[step]
             total = back[step] + later
             to_fresh = total * (1 - keep) * (1 - fresh * fresh)
             to_keep = total * (state - fresh) * keep * (1 - keep)
             to_reset = to_fresh * recalled * reset * (1 - reset)
             to_gates = np.concatenate([to_keep, to_reset], axis=1)
-            np.add.at(slope["inputs"], before, np.concatenate([to_gates, to_fresh], axis=1))
+            to_inputs[step, :, : 2 * HIDDEN], to_inputs[step, :, 2 * HIDDEN :] = to_gates, to_fresh
             slope["gates"] += state.T @ to_gates
             slope["recall"] += state.T @ (to_fresh * reset)
             later = total * keep + to_gates @ weights["gates"].T + (to_fresh * reset) @ weights["recall"].T
+        before = np.concatenate([t[0] for t in trace])
+        order = np.argsort(before, kind="stable")
+        first = np.flatnonzero(np.diff(before[order], prepend=-1))
+        slope["inputs"][before[order[first]]] = np.add.reduceat(to_inputs.reshape(n, -1)[order], first)
         for name, w in weights.items():
             step_size = slope[name] / n
             seen[name] += step_size * step_size

@@ -13,22 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qamine.llm import gated_model as model
-from qamine.llm.text import chunks, hash_words, list_array, split_words
+from qamine.llm.text import chunks, hash_words, split_words
 from qamine.session import new_run_dir
 
 #: A document's end; no word holds a line feed.
 END = b"\n"
 
-#: Commonest tokens whose counts the tasks hold; the others are looked up by a join.
-HELD_COUNTS = 400_000
-
 #: Rounds of training, after each of which the tasks' weights are averaged; every training document is in one of them.
 ROUNDS = 3
 
 #: Bytes of text that a task reads side by side.
 READ_BYTES = 24 << 20
 
-SCORED = "n_tokens long, n_known long, logs double, network double, n_other long, other_logs double, rare array<struct<token: long, n: int>>"
+SCORED = "n_tokens long, n_known long, logs double, network double"
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,58 +52,53 @@ def token_counts(texts: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """The commonest tokens with their counts, and the numbers that the network knows the very commonest by."""
+    """All tokens of the training documents with their counts, and the numbers that the network knows them by."""
 
-    def __init__(self, tokens: np.ndarray, counts: np.ndarray, total: int, distinct: int):
+    def __init__(self, tokens: np.ndarray, counts: np.ndarray):
         order = np.argsort(tokens)
         self.tokens, self.counts = tokens[order], counts[order]
-        ranked = np.lexsort((self.tokens, -self.counts))[: model.WORDS]
-        self.numbers = np.full(len(tokens), model.WORDS, np.int32)
+        ranked = np.lexsort((self.tokens, -self.counts))
+        self.numbers = np.empty(len(tokens), np.int32)
         self.numbers[ranked] = np.arange(len(ranked))
         self.word_counts = np.zeros(model.WORDS)
-        self.word_counts[: len(ranked)] = self.counts[ranked]
-        self.total, self.distinct = total, distinct
-        #: Count of the tokens that are no word of the network, half a count added for each and for all unseen ones.
-        self.other = total - self.word_counts.sum() + 0.5 * (distinct - len(ranked) + 1)
+        self.word_counts[: len(ranked)] = self.counts[ranked[: model.WORDS]]
+        self.total, self.distinct = int(counts.sum()), len(tokens)
+        #: Tokens without weights of their own, half a count added for each; the last one stands for all unseen ones.
+        others = np.append(self.counts[ranked[model.WORDS :]], 0) + 0.5
+        self.levels, self.other = model.nested_classes(others), others.sum()
+        self.width = self.levels[0].shape[1]
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Counts (0 if not held), output numbers and input numbers of tokens."""
-        if not len(self.tokens):
-            at, held = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
-            counts, numbers = np.zeros(len(hashes), np.int64), np.full(len(hashes), model.WORDS)
-        else:
-            at = np.minimum(np.searchsorted(self.tokens, hashes), len(self.tokens) - 1)
-            held = self.tokens[at] == hashes
-            counts, numbers = np.where(held, self.counts[at], 0), np.where(held, self.numbers[at], model.WORDS)
-        other = model.WORDS + (hashes & np.uint64(model.OTHER_INPUTS - 1)).astype(np.int64)
-        return counts, numbers, np.where(numbers < model.WORDS, numbers, other)
+        """Counts (0 if unseen), output numbers and input numbers of tokens."""
+        distinct, places = np.unique(hashes, return_inverse=True)
+        counts, numbers = np.zeros(len(distinct), np.int64), np.full(len(distinct), max(self.distinct, model.WORDS))
+        if self.distinct:
+            at = np.minimum(np.searchsorted(self.tokens, distinct), self.distinct - 1)
+            seen = self.tokens[at] == distinct
+            counts[seen], numbers[seen] = self.counts[at[seen]], self.numbers[at[seen]]
+        other = model.WORDS + (distinct % np.uint64(model.INPUTS_PER_CLASS * self.width)).astype(np.int64)
+        return counts[places], numbers[places], np.where(numbers < model.WORDS, numbers, other)[places]
 
 
 def vocabulary(counts: DataFrame) -> Vocabulary:
-    """Fetches the tokens of the highest counts, whole levels of counts at a time, as many as ``HELD_COUNTS`` allows."""
-    level = F.floor(8 * F.log2("n")).cast("int")
-    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("distinct"), F.sum("n").alias("n")).toPandas()
-    levels = levels.sort_values("level", ascending=False)
-    fits = levels["level"][levels["distinct"].cumsum() <= HELD_COUNTS]
-    held = counts.where(level >= int(fits.min())).toPandas() if len(fits) else counts.limit(0).toPandas()
-    return Vocabulary(
-        held["token"].to_numpy(np.int64).view(np.uint64), held["n"].to_numpy(np.int64), int(levels["n"].sum()), int(levels["distinct"].sum())
-    )
+    """Fetches all tokens with their counts."""
+    held = counts.toArrow()
+    return Vocabulary(held["token"].to_numpy().view(np.uint64), held["n"].to_numpy())
 
 
 def train_network(texts: DataFrame, shared) -> np.ndarray:
     """The network's weights after ``ROUNDS`` rounds, which together cover every document of ``texts`` (doc_id, text)."""
-    weights = model.packed(model.untrained(shared.value.word_counts, shared.value.other))
+    weights = model.packed(model.untrained(shared.value.word_counts, shared.value.other, shared.value.width))
     for number in range(ROUNDS):
         given = texts.sparkSession.sparkContext.broadcast(weights)
 
         def learn(batches, given=given):
-            weights, n = model.unpacked(given.value), 0
+            weights, n = model.unpacked(given.value, shared.value.width), 0
             for batch in batches:
                 for part in chunks(batch.column(0), READ_BYTES):
                     hashes, starts = tokens_of(part)
                     _, numbers, inputs = shared.value.look_up(hashes)
-                    weights, n = model.train(weights, numbers, inputs, starts), n + len(hashes)
+                    weights, n = model.train(weights, numbers, inputs, starts, shared.value.levels), n + len(hashes)
             if n:
                 flat = model.packed(weights).astype(np.float64) * n
                 yield pa.RecordBatch.from_arrays(
@@ -124,27 +116,19 @@ def train_network(texts: DataFrame, shared) -> np.ndarray:
 def _scores(shared, weights) -> Column:
     @F.arrow_udf(SCORED)
     def score(texts: pa.Array) -> pa.Array:
-        network = model.unpacked(weights.value)
-        parts = []
+        known, parts = shared.value, []
+        network = model.unpacked(weights.value, known.width)
         for part in chunks(texts, READ_BYTES):
             hashes, starts = tokens_of(part)
-            counts, numbers, inputs = shared.value.look_up(hashes)
+            counts, numbers, inputs = known.look_up(hashes)
             of = np.repeat(np.arange(len(part)), np.diff(starts))
-            held, other = counts > 0, numbers >= model.WORDS
-            logs = np.where(held, np.log10(counts + 0.5), 0)
-            rare = np.empty((~held).sum(), [("text", np.int64), ("token", np.uint64)])
-            rare["text"], rare["token"] = of[~held], hashes[~held]
-            rare, n = np.unique(rare, return_counts=True)
-            total = lambda values, of=of, size=len(part): np.bincount(of, values, minlength=size)
-            pairs = pa.StructArray.from_arrays([pa.array(rare["token"].view(np.int64)), pa.array(n.astype(np.int32))], names=["token", "n"])
             columns = [
-                np.diff(starts), total(held).astype(np.int64), total(logs),
-                model.log_likelihoods(network, numbers, inputs, starts) / np.log(10),
-                total(other).astype(np.int64), total(np.where(other, logs, 0)),
+                np.diff(starts),
+                np.bincount(of, counts > 0, minlength=len(part)).astype(np.int64),
+                np.bincount(of, np.log10(counts + 0.5), minlength=len(part)),
+                model.log_likelihoods(network, numbers, inputs, starts, known.levels) / np.log(10),
             ]
-            names = ["n_tokens", "n_known", "logs", "network", "n_other", "other_logs", "rare"]
-            lists = list_array(pairs, np.bincount(rare["text"], minlength=len(part)))
-            parts.append(pa.StructArray.from_arrays([*map(pa.array, columns), lists], names=names))
+            parts.append(pa.StructArray.from_arrays([*map(pa.array, columns)], names=["n_tokens", "n_known", "logs", "network"]))
         return pa.concat_arrays(parts)
 
     return score.asNondeterministic()("text")
@@ -156,37 +140,24 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     ``training`` tells which documents to learn from.  Columns: doc_id,
     n_tokens (words with A-Z as a-z, and the end), n_known (tokens that occur in
     training documents), train_tokens, base_score by the training counts alone,
-    and score by the network, which predicts common words from what came before
-    and the others by their counts.  A null text is an empty one.  Ids must be
+    and score by the network, which predicts every word from what came before.
+    All distinct training tokens are held in the driver and in each task, at
+    about 30 bytes each.  A null text is an empty one.  Ids must be
     unique; other columns are ignored.
     """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "scoring")
     learned = documents.where(training).select("doc_id", "text")
-    token_counts(learned).write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
-    known = vocabulary(counts)
+    known = vocabulary(token_counts(learned))
     shared = spark.sparkContext.broadcast(known)
     weights = spark.sparkContext.broadcast(train_network(learned, shared))
-    documents.select("doc_id", _scores(shared, weights).alias("s")).select("doc_id", "s.*").write.parquet(f"{folder}/scores")
-    scores = spark.read.parquet(f"{folder}/scores")
-    rare = (
-        scores.select("doc_id", F.explode("rare").alias("r"))
-        .select("doc_id", "r.token", F.col("r.n").alias("times"))
-        .join(counts, "token", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_logs"),
-        )
-    )
+    documents.select("doc_id", _scores(shared, weights).alias("s")).select("doc_id", "s.*").write.parquet(folder)
     everything = known.total + 0.5 * (known.distinct + 1)
-    rare_logs = F.coalesce("rare_logs", F.lit(0.0))
-    return scores.join(rare, "doc_id", "left").select(
+    return spark.read.parquet(folder).select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(known.total).cast("long").alias("train_tokens"),
-        (F.col("logs") + rare_logs - F.col("n_tokens") * float(np.log10(everything))).alias("base_score"),
-        (F.col("network") + F.col("other_logs") + rare_logs - F.col("n_other") * float(np.log10(known.other))).alias("score"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(everything))).alias("base_score"),
+        F.col("network").alias("score"),
     )

@@ -124,6 +124,37 @@ def test_network_learns_what_follows_what():
     assert gated_model.log_likelihoods(after, tokens, tokens, starts).sum() > 0.4 * gated_model.log_likelihoods(before, tokens, tokens, starts).sum()
 
 
+def test_network_predicts_rare_words_from_what_came_before():
+    rng = np.random.default_rng(0)
+    common = np.arange(gated_model.WORDS, dtype=np.uint64)
+    # words 5000 to 5039 are rarer than all common ones; each of the two halves follows a common word of its own
+    half = rng.integers(0, 2, 8000)
+    pairs = np.stack([half, 5000 + 20 * half + rng.integers(0, 20, 8000)], axis=1).ravel().astype(np.uint64)
+    known = scoring.Vocabulary(np.append(common, np.arange(5000, 5040, dtype=np.uint64)), np.repeat([1000, 200], [len(common), 40]))
+    assert known.width**3 >= 41
+    _, numbers, inputs = known.look_up(pairs)
+    assert (numbers[1::2] >= gated_model.WORDS).all()
+    starts = np.arange(0, 16001, 100)
+    weights = gated_model.untrained(known.word_counts, known.other, known.width)
+    for _ in range(20):
+        weights = gated_model.train(weights, numbers, inputs, starts, known.levels)
+    right = gated_model.log_likelihoods(weights, numbers, inputs, starts, known.levels).sum()
+    swapped = numbers.copy()
+    swapped[1::2] = known.look_up(np.where(half == 0, pairs[1::2] + 20, pairs[1::2] - 20).astype(np.uint64))[1]
+    # the same rare words, equally frequent, but after the other common word
+    assert right > gated_model.log_likelihoods(weights, swapped, inputs, starts, known.levels).sum() + 8000
+
+
+def test_network_probabilities_of_all_words_sum_to_one():
+    known = scoring.Vocabulary(np.arange(1500, dtype=np.uint64), np.arange(1500, 0, -1))
+    rng = np.random.default_rng(1)
+    weights = gated_model.untrained(known.word_counts, known.other, known.width)
+    weights = {name: w + rng.standard_normal(w.shape).astype(np.float32) * 0.3 for name, w in weights.items()}
+    _, numbers, inputs = known.look_up(np.arange(1501, dtype=np.uint64))
+    logs = gated_model.log_likelihoods(weights, numbers, inputs, np.arange(1502), known.levels)
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_document_scores_by_counts(make_documents):
     bodies = families(4)
     held_out = [zlib.crc32(str(i).encode()) % 5 == 1 for i in range(len(bodies))]
