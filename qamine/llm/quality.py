@@ -28,6 +28,8 @@ MAX_CHARACTER_DISTANCE, MIN_CHARACTERS = 0.3, 200
 #: The same for the common words.
 MAX_WORD_DISTANCE, MIN_DISTANCE_WORDS = 0.45, 100
 COMMON_WORDS = 20
+#: A text that should hold this many common words must also be nearer than this share of the distance without any.
+MIN_EXPECTED_COMMON, ABSENT_SHARE = 20, 0.9
 #: A language needs this many words in the corpus before its documents are compared with it.
 MIN_LANGUAGE_WORDS = 10_000
 
@@ -70,6 +72,8 @@ def _sum(values: Column) -> Column:
 def language_references(documents: DataFrame) -> DataFrame:
     """Per language, over all its documents: shares of the character classes, the common words and their shares.
 
+    ``absent_distance`` is the word distance of a text with none of the common words.
+
     Documents with a null language have a reference of their own.
     """
     language = F.coalesce("lang", F.lit("")).alias("language")
@@ -88,11 +92,15 @@ def language_references(documents: DataFrame) -> DataFrame:
     known = classes.where(F.col("n_words") >= MIN_LANGUAGE_WORDS).join(common, "language")
     known = known.withColumn("counts", F.array("c0", "c1", "c2", "c3"))
     word_shares = _shares(F.col("common")["count"], F.col("n_words"))
+    known = known.withColumn("word_shares", F.concat(word_shares, F.array(1 - _sum(word_shares))))
+    no_common = F.concat(F.transform("common", lambda _: F.lit(0.0)), F.array(F.lit(1.0)))
     return known.select(
         "language",
         _shares(F.col("counts"), _sum(F.col("counts"))).alias("class_shares"),
         F.col("common")["word"].alias("common_words"),
-        F.concat(word_shares, F.array(1 - _sum(word_shares))).alias("word_shares"),
+        "word_shares",
+        _sum(word_shares).alias("common_share"),
+        jensen_shannon(no_common, F.col("word_shares")).alias("absent_distance"),
     )
 
 
@@ -163,8 +171,10 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     word_distance = F.when(
         n_words >= MIN_DISTANCE_WORDS, jensen_shannon(_shares(F.col("counts"), n_words), F.col("word_shares"))
     )
+    absent_limit = F.when(n_words * F.col("common_share") >= MIN_EXPECTED_COMMON, ABSENT_SHARE * F.col("absent_distance"))
     measured = measured.select(
         "row",
+        F.least(F.lit(MAX_WORD_DISTANCE), absent_limit).alias("word_limit"),
         n_words.alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols",
@@ -175,11 +185,11 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     usual = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CHARACTER_DISTANCE) & (
-        F.coalesce("word_distance", F.lit(0.0)) <= MAX_WORD_DISTANCE
+        F.coalesce("word_distance", F.lit(0.0)) <= F.col("word_limit")
     )
     judged = measured.withColumn("base_failed", failed).withColumn("kept", ~failed & usual)
     others = [F.col("row")[name].alias(name) for name in documents.columns if name != "quality"]
-    return judged.select(*others, F.struct(*(name for name in judged.columns if name != "row")).alias("quality"))
+    return judged.select(*others, F.struct(*(name for name in judged.columns if name not in ("row", "word_limit"))).alias("quality"))
 
 
 def quality_report(documents: DataFrame) -> DataFrame:
