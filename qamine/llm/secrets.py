@@ -22,10 +22,13 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 
 #: Window length and least bits per character at which a window counts as random, by character class.
+#: A shorter run is a window of its own, with a limit that is the same share of the most bits its length allows.
 CLASSES = (
-    (re.compile(r"[0-9a-fA-F]{20,}"), 20, 3.0),
-    (re.compile(r"[A-Za-z0-9+/_-]{24,}"), 24, 3.9),
+    (re.compile(r"[0-9a-fA-F]{16,}"), 20, 3.0),
+    (re.compile(r"[A-Za-z0-9+/_-]{16,}"), 24, 3.9),
 )
+#: What a shorter run must hold, since joined words and numbers of that length reach the limit too.
+_MIXED = re.compile(r"[A-Za-z][0-9]|[0-9][A-Za-z]")
 
 #: Harmless strings with many different characters: words and joined words without digits, numbers,
 #: UUIDs, web paths, and the alphabets of encodings.
@@ -83,7 +86,10 @@ def secret_spans(text: str | None, allowed: re.Pattern[str]) -> list[tuple[int,
             ranges = set()
             for runs, width, least_bits in CLASSES:
                 for run in runs.finditer(string):
-                    ranges |= {(run.start() + a, run.start() + b) for a, b in random_ranges(run[0], width, least_bits)}
+                    size = min(width, len(run[0]))
+                    if size == width or _MIXED.search(run[0]):
+                        least = least_bits * math.log2(size) / math.log2(width)
+                        ranges |= {(run.start() + a, run.start() + b) for a, b in random_ranges(run[0], size, least)}
             found += [(start + a, 3, start + b) for a, b in ranges]
     return sorted(found)
 
