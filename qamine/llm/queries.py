@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qamine.llm import archives, decontaminate, mixing, near_duplicates, quality, repeats, scoring, secrets, token_counts, toxicity
+from qamine.llm import (
+    archives,
+    chats,
+    decontaminate,
+    importance,
+    mixing,
+    near_duplicates,
+    phrases,
+    quality,
+    repeats,
+    scoring,
+    secrets,
+    token_counts,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -94,3 +108,33 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents are linked by nearly equal sets of three-word runs."""
     return near_duplicates.near_duplicate_components(_table(spark, source_dir, "documents"), shingle=3, percent=90)
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Formats conversations for chat training, and digests what is read back: all turns, and the texts to learn."""
+    formatted = chats.format_conversations(conversations)
+    read = formatted.select(
+        "conv_id",
+        "formatted",
+        chats.read_turns("formatted").alias("turns"),
+        F.array_join(chats.read_trained("formatted", "loss_spans"), "").alias("trained"),
+    )
+    listed = F.array_join(F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(listed, 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A quarter of the documents with 20 words or more, drawn by how much their word pairs are like the benchmark's."""
+    return importance.resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, source_dir, "documents"))
