@@ -15,10 +15,12 @@ corpus makes it less selective, never wrong.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -97,11 +99,10 @@ class ShardCounter:
             since = np.where(inside, np.maximum(since, self.reached[slots]), np.uint8(_NOT_REACHED))
 
 
-def _scan(shard: DataFrame, reached: np.ndarray, scan: int, shards: int, longest: int) -> DataFrame:
-    table = shard.sparkSession.sparkContext.broadcast(reached)
-
+def _scan(shard: DataFrame, table: Broadcast, scan: int, shards: int, longest: int) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = ShardCounter(table.value, scan, shards, longest)
+        reached = np.frombuffer(zlib.decompress(table.value), np.uint8)
+        counter = ShardCounter(reached, scan, shards, longest)
         for batch in batches:
             start = 0
             for texts in chunks(batch.column("text")):
@@ -134,12 +135,14 @@ def count_phrases(
     reached = np.full(slots, _NOT_REACHED, np.uint8)
     scan, last, pending, done = 0, 0, None, []
     while scan < last + shards:
-        counts = _scan(corpus.where(F.col("shard") == scan % shards), reached, scan, shards, longest)
+        table = spark.sparkContext.broadcast(zlib.compress(reached.tobytes(), 1))
+        counts = _scan(corpus.where(F.col("shard") == scan % shards), table, scan, shards, longest)
         counts = counts.withColumn("known", F.lit(False))
         if pending is not None:
             counts = counts.unionByName(pending)
         totals = counts.groupBy("lang", "phrase", "length", "until", "slot").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
         totals.write.parquet(f"{folder}/scan-{scan}")
+        table.destroy()
         totals = spark.read.schema(totals.schema).parquet(f"{folder}/scan-{scan}")
         frequent = F.col("n") >= least
         new = totals.where(frequent & ~F.col("known") & (F.col("length") < longest)).select("slot").distinct().toPandas()["slot"].to_numpy()
