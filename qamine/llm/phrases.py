@@ -15,6 +15,7 @@ corpus makes it less selective, never wrong.
 
 from __future__ import annotations
 
+import functools
 import zlib
 from collections.abc import Iterator
 
@@ -41,7 +42,8 @@ _END = b"\xff"
 #: Lower-cases A-Z, and gives all characters that end a piece one code.
 _CLEAN = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
-_COUNTED = "lang string, phrase string, length int, until int, slot int, n long"
+#: A phrase is keyed by its language and its words, with a line feed between them; words hold none.
+_COUNTED = "phrase string, until byte, n long"
 
 
 def piece_words(text: bytes | None) -> list[bytes]:
@@ -49,6 +51,25 @@ def piece_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_CLEAN).replace(b"\n", b" \xff ").split() + [_END]
 
 
+def _word_hashes(words: list[bytes], langs: list[bytes], sizes: np.ndarray | list[int]) -> np.ndarray:
+    """A hash per word and language; ``sizes`` tells how many words of each language follow each other."""
+    return mix(hash_words(words) ^ np.repeat(hash_words(langs), sizes))
+
+
+def phrase_slots(keys: list[bytes], slots: int) -> np.ndarray:
+    """The slots of phrases given by their keys."""
+    by_length: dict[int, list[tuple[bytes, list[bytes]]]] = {}
+    for key in keys:
+        lang, _, phrase = key.rpartition(b"\n")
+        words = phrase.split(b" ")
+        by_length.setdefault(len(words), []).append((lang, words))
+    found = [np.zeros(0, np.uint64)]
+    for length, phrases in by_length.items():
+        hashes = _word_hashes([word for _, words in phrases for word in words], [lang for lang, _ in phrases], [length] * len(phrases))
+        found.append(window_hashes(hashes, length)[::length])
+    return np.unique(np.concatenate(found) % np.uint64(slots)).astype(np.int32)
+
+
 class ShardCounter:
     """Counts the active phrases of a chunk of texts in one scan.
 
@@ -60,18 +81,17 @@ class ShardCounter:
         self.reached, self.scan, self.shards, self.longest = reached, scan, shards, longest
 
     def count(self, langs: pa.Array, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        """Batches of phrases with their counts; each phrase of a language is in one batch, once."""
+        """Batches of phrases with the last scan that counts them, and how often they occur here."""
         words: list[bytes] = []
         sizes = []
         for text in texts.cast(pa.binary()).to_pylist():
             found = piece_words(text)
             words += found
             sizes.append(len(found))
-        names = langs.to_pylist()
-        seeds = hash_words([name.encode() for name in names])
-        hashes = hash_words(words)
-        ends = np.concatenate([[0], np.cumsum(hashes == hash_words([_END])[0])])
-        hashes = mix(hashes ^ np.repeat(seeds, sizes))
+        names = langs.cast(pa.binary()).to_pylist()
+        openings = [name + b"\n" for name in names]
+        hashes = _word_hashes(words, names, sizes)
+        ends = np.concatenate([[0], np.cumsum(np.fromiter(map(_END.__eq__, words), bool, len(words)))])
         owners = np.repeat(np.arange(len(names)), sizes)
         since = np.zeros(len(words), np.uint8)
         for length in range(1, self.longest + 1):
@@ -79,23 +99,18 @@ class ShardCounter:
             inside = ends[length:] == ends[: len(whole)]
             if length > 1:
                 since = np.maximum(since[:-1], since[1:])
-            # In Python's integers: a byte would overflow.
+            # As wider integers: a byte would overflow.
             active = np.flatnonzero(inside & (since <= self.scan) & (since.astype(np.int16) > self.scan - self.shards))
-            slots = (whole % np.uint64(len(self.reached))).astype(np.int32)
             if len(active):
                 _, first, n = np.unique(whole[active], return_index=True, return_counts=True)
                 at = active[first]
+                keys = [openings[owner] + b" ".join(words[i : i + length]) for owner, i in zip(owners[at].tolist(), at.tolist(), strict=True)]
+                until = (since[at] + self.shards - 1).astype(np.int8)
                 yield pa.record_batch(
-                    [
-                        pa.array([names[i] for i in owners[at].tolist()], pa.string()),
-                        pa.array([b" ".join(words[i : i + length]) for i in at.tolist()], pa.binary()).cast(pa.string()),
-                        pa.array(np.full(len(at), length, np.int32)),
-                        pa.array(since[at].astype(np.int32) + self.shards - 1),
-                        pa.array(slots[at]),
-                        pa.array(n.astype(np.int64)),
-                    ],
-                    names=["lang", "phrase", "length", "until", "slot", "n"],
+                    [pa.array(keys, pa.binary()).cast(pa.string()), pa.array(until), pa.array(n.astype(np.int64))],
+                    names=["phrase", "until", "n"],
                 )
+            slots = (whole % np.uint64(len(self.reached))).astype(np.int32)
             since = np.where(inside, np.maximum(since, self.reached[slots]), np.uint8(_NOT_REACHED))
 
 
@@ -112,6 +127,16 @@ def _scan(shard: DataFrame, table: Broadcast, scan: int, shards: int, longest: i
     return shard.select("lang", "text").mapInArrow(count, _COUNTED)
 
 
+def _slots_of(phrases: DataFrame, slots: int) -> np.ndarray:
+    """The slots of all phrases in the table, each once."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([pa.array(phrase_slots(batch.column(0).cast(pa.binary()).to_pylist(), slots))], names=["slot"])
+
+    return phrases.select("phrase").mapInArrow(find, "slot int").distinct().toPandas()["slot"].to_numpy()
+
+
 def count_phrases(
     documents: DataFrame, least: int = 100, longest: int = 5, shards: int = SHARDS, slots: int = SLOTS
 ) -> tuple[DataFrame, DataFrame]:
@@ -122,10 +147,10 @@ def count_phrases(
 
     Each scan's counts are added to those of the phrases that still miss
     shards, and written to the shared folder.  The driver gets the slots of
-    newly frequent phrases, ``slots`` numbers at most.
+    frequent phrases, ``slots`` numbers at most.
     """
-    if shards * longest >= _NOT_REACHED:
-        raise ValueError("shards times longest must stay below 255")
+    if shards * longest > np.iinfo(np.int8).max:
+        raise ValueError("shards times longest must stay below 128")
     spark = documents.sparkSession
     folder = new_run_dir(spark, "phrases")
     lang, text = F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.col("text").cast("string")
@@ -137,26 +162,25 @@ def count_phrases(
     while scan < last + shards:
         table = spark.sparkContext.broadcast(zlib.compress(reached.tobytes(), 1))
         counts = _scan(corpus.where(F.col("shard") == scan % shards), table, scan, shards, longest)
-        counts = counts.withColumn("known", F.lit(False))
         if pending is not None:
-            counts = counts.unionByName(pending)
-        totals = counts.groupBy("lang", "phrase", "length", "until", "slot").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
-        totals.write.parquet(f"{folder}/scan-{scan}")
+            counts = counts.unionAll(pending)
+        counts.groupBy("phrase", "until").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/scan-{scan}")
         table.destroy()
-        totals = spark.read.schema(totals.schema).parquet(f"{folder}/scan-{scan}")
-        frequent = F.col("n") >= least
-        new = totals.where(frequent & ~F.col("known") & (F.col("length") < longest)).select("slot").distinct().toPandas()["slot"].to_numpy()
+        totals = spark.read.schema(_COUNTED).parquet(f"{folder}/scan-{scan}")
+        shorter = F.size(F.split("phrase", " ")) < longest
+        frequent = _slots_of(totals.where((F.col("n") >= least) & shorter), slots)
+        new = frequent[reached[frequent] == _NOT_REACHED]
         if len(new):
             last = scan + 1
-            reached[new] = np.minimum(reached[new], last)
-        pending = totals.where(F.col("until") > scan).withColumn("known", frequent)
+            reached[new] = last
+        pending = totals.where(F.col("until") > scan)
         done.append(totals.where(F.col("until") == scan))
         scan += 1
-    words = done[shards - 1].where("length = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    found = done[0]
-    for part in done[1:]:
-        found = found.unionAll(part)
-    return found.where(F.col("n") >= least).select("lang", "phrase", "length", "n"), words
+    phrase = F.substring_index("phrase", "\n", -1)
+    lang = F.substring("phrase", F.lit(1), F.length("phrase") - F.length(phrase) - 1)
+    named = [part.select(lang.alias("lang"), phrase.alias("phrase"), F.size(F.split(phrase, " ")).alias("length"), "n") for part in done]
+    words = named[shards - 1].where("length = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    return functools.reduce(DataFrame.unionAll, named).where(F.col("n") >= least), words
 
 
 def _joined(words: Column, start: Column | int, length: Column | int) -> Column:

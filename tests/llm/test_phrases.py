@@ -48,7 +48,7 @@ def prose(seed, count):
     for _ in range(count):
         parts = rng.choices(pool, k=rng.randint(0, 30)) + rng.choices(fixed, k=rng.randint(0, 3))
         rng.shuffle(parts)
-        rows.append((rng.choice(["en", "en", "de", None, "und"]), rng.choice([" ", " ", "\t ", ". "]).join(parts)))
+        rows.append((rng.choice(["en", "en", "odd\nname", None, "und"]), rng.choice([" ", " ", "\t ", ". "]).join(parts)))
     return rows + [("en", None), ("fr", ""), ("fr", "!?\r\n"), (None, "x " * 3000)] + rows[:30]
 
 
