@@ -51,9 +51,9 @@ def piece_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_CLEAN).replace(b"\n", b" \xff ").split() + [_END]
 
 
-def _word_hashes(words: list[bytes], langs: list[bytes], sizes: np.ndarray | list[int]) -> np.ndarray:
-    """A hash per word and language; ``sizes`` tells how many words of each language follow each other."""
-    return mix(hash_words(words) ^ np.repeat(hash_words(langs), sizes))
+def _by_language(hashes: np.ndarray, langs: list[bytes], sizes: np.ndarray | list[int]) -> np.ndarray:
+    """Word hashes that differ by language; ``sizes`` tells how many words of each language follow each other."""
+    return mix(hashes ^ np.repeat(hash_words(langs), sizes))
 
 
 def phrase_slots(keys: list[bytes], slots: int) -> np.ndarray:
@@ -65,7 +65,8 @@ def phrase_slots(keys: list[bytes], slots: int) -> np.ndarray:
         by_length.setdefault(len(words), []).append((lang, words))
     found = [np.zeros(0, np.uint64)]
     for length, phrases in by_length.items():
-        hashes = _word_hashes([word for _, words in phrases for word in words], [lang for lang, _ in phrases], [length] * len(phrases))
+        hashes = hash_words([word for _, words in phrases for word in words])
+        hashes = _by_language(hashes, [lang for lang, _ in phrases], [length] * len(phrases))
         found.append(window_hashes(hashes, length)[::length])
     return np.unique(np.concatenate(found) % np.uint64(slots)).astype(np.int32)
 
@@ -90,8 +91,9 @@ class ShardCounter:
             sizes.append(len(found))
         names = langs.cast(pa.binary()).to_pylist()
         openings = [name + b"\n" for name in names]
-        hashes = _word_hashes(words, names, sizes)
-        ends = np.concatenate([[0], np.cumsum(np.fromiter(map(_END.__eq__, words), bool, len(words)))])
+        hashes = hash_words(words)
+        ends = np.concatenate([[0], np.cumsum(hashes == hash_words([_END]))])
+        hashes = _by_language(hashes, names, sizes)
         owners = np.repeat(np.arange(len(names)), sizes)
         since = np.zeros(len(words), np.uint8)
         for length in range(1, self.longest + 1):
@@ -110,6 +112,8 @@ class ShardCounter:
                     [pa.array(keys, pa.binary()).cast(pa.string()), pa.array(until), pa.array(n.astype(np.int64))],
                     names=["phrase", "until", "n"],
                 )
+            if length == self.longest or not (inside & (since <= self.scan)).any():
+                break
             slots = (whole % np.uint64(len(self.reached))).astype(np.int32)
             since = np.where(inside, np.maximum(since, self.reached[slots]), np.uint8(_NOT_REACHED))
 
