@@ -103,6 +103,20 @@ def matrix_wide(lines: DataFrame, terms: list[str], column_title: str = "{tag}")
     return lines.select(*cols)
 
 
+def baskets_from_flags(matrix: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """``(label, items)``: the baskets of a 0/1 matrix, one per record, sorted, [] when no flag is 1.
+
+    The first column is the record's label; the others are the flags of
+    ``tags``, by position.  Equal labels stay separate baskets, and a NULL flag
+    counts as 0.
+    """
+    label, *flags = (F.col(f"`{name}`") for name in matrix.columns)
+    if len(flags) != len(tags):
+        raise ValueError(f"the matrix has {len(flags)} flag columns for {len(tags)} tags")
+    carried = F.array(*[F.when(flag == 1, F.lit(tag)) for flag, tag in zip(flags, tags)]).cast("array<string>")
+    return matrix.select(label.alias("label"), F.array_sort(F.array_compact(carried)).alias("items"))
+
+
 def tag_pairs(tags: F.Column) -> F.Column:
     """All unordered pairs of distinct tags in one row's array, as ``struct(tag_a, tag_b)`` with tag_a < tag_b."""
     s = F.array_sort(tags)

@@ -303,6 +303,95 @@ def leaf_rules(nodes: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------
+# Pruning
+# ---------------------------------------------------------------------------
+
+_COLLAPSES = "array<struct<alpha:double,path:string,leaves:bigint,impurity:double,hits:bigint>>"
+
+
+def _own_collapse(events: Column, alone: Column, inside: Column) -> Column:
+    """The collapses of a subtree, with that of its root as the last one.
+
+    ``inside`` holds the sums over the subtree's leaves while nothing is pruned,
+    ``alone`` the same values for its root as a leaf.  Collapses are applied in
+    the order of alpha until the root as a leaf costs no more; those that would
+    follow never show.
+    """
+
+    def due(state: Column) -> Column:
+        gain = (alone["impurity"] - state["impurity"]) / (state["leaves"] - 1)
+        return F.greatest(F.round(gain, 12), F.lit(0.0))
+
+    def apply(state: Column, event: Column) -> Column:
+        sums = [(state[name] + event[name]).alias(name) for name in ("leaves", "impurity", "hits")]
+        after = F.struct(*sums, (state["kept"] + 1).alias("kept"), F.lit(False).alias("done"))
+        return F.when(state["done"] | (due(state) <= event["alpha"]), state.withField("done", F.lit(True))).otherwise(after)
+
+    start = F.struct(*[inside[name].alias(name) for name in ("leaves", "impurity", "hits")],
+                     F.lit(0).alias("kept"), F.lit(False).alias("done"))
+
+    def finish(state: Column) -> Column:
+        changes = [(alone[name] - state[name]).alias(name) for name in ("leaves", "impurity", "hits")]
+        own = F.struct(due(state).alias("alpha"), alone["path"].alias("path"), *changes)
+        return F.concat(F.slice(events, 1, state["kept"]), F.array(own))
+
+    return F.aggregate(events, start, apply, finish).cast(_COLLAPSES)
+
+
+def pruning_steps(nodes: DataFrame, store: TableStore, name: str = "pruning",
+                  held_out: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Cost-complexity pruning of every tree of a node table: full trees, and what collapses at which alpha.
+
+    An alpha's subtree is the smallest of those with the least impurity plus
+    alpha times leaves; impurity is the leaves' mean by training rows.  Returns
+    the full trees' ``(tree, leaves, impurity, hits)``, and ``(tree, alpha,
+    path, leaves, impurity, hits)``: a node that becomes a leaf at ``alpha``,
+    and how this changes the tree's sums.  Alphas are rounded to 12 decimals.
+    Nodes inside another that collapses no later never show.
+
+    ``held_out`` may have rows ``(tree, leaf_path, n0, n1)`` of counted rows per
+    leaf; ``hits`` are those that the tree predicts correctly.
+
+    The trees are worked through from their deepest level upwards, all trees
+    and nodes of a level at once.  A node hands up one entry per visible
+    collapse below it.
+    """
+    sizes = nodes.where(F.col("path") == "").select("tree", F.col("n").alias("_all"))
+    counted = nodes.join(sizes, on="tree").withColumn("_share", F.col("impurity") * F.col("n") / F.col("_all"))
+    if held_out is None:
+        counted = counted.withColumn("_hits", F.lit(0).cast("bigint"))
+    else:
+        # Each leaf's rows count for all nodes above it.
+        above = held_out.select("tree", F.explode(F.sequence(F.lit(0), F.length("leaf_path"))).alias("_up"), "leaf_path", "n0", "n1")
+        sums = above.groupBy("tree", F.expr("substring(leaf_path, 1, _up)").alias("path")).agg(
+            F.sum("n0").alias("_h0"), F.sum("n1").alias("_h1"))
+        hits = F.coalesce(F.when(F.col("prediction") == 1, F.col("_h1")).otherwise(F.col("_h0")), F.lit(0))
+        counted = counted.join(sums, on=["tree", "path"], how="left").withColumn("_hits", hits.cast("bigint"))
+    counted = store.scratch(f"{name}_counted", counted.select("tree", "path", "depth", "is_leaf", "_share", "_hits"))
+
+    def sums_of(leaves, impurity, hits) -> Column:
+        return F.struct(leaves.cast("bigint").alias("leaves"), impurity.alias("impurity"), hits.alias("hits"))
+
+    below = None
+    for depth in range(counted.agg(F.max("depth")).first()[0] or 0, -1, -1):
+        level = counted.where(F.col("depth") == depth)
+        done = level.where("is_leaf").select(
+            "tree", "path", sums_of(F.lit(1), F.col("_share"), F.col("_hits")).alias("inside"), F.array().cast(_COLLAPSES).alias("events"))
+        if below is not None:
+            joined = below.groupBy("tree", F.expr(f"substring(path, 1, {depth})").alias("path")).agg(
+                sums_of(F.sum("inside.leaves"), F.sum("inside.impurity"), F.sum("inside.hits")).alias("inside"),
+                F.array_sort(F.flatten(F.collect_list("events"))).alias("events"))
+            alone = F.struct("path", F.lit(1).cast("bigint").alias("leaves"), F.col("_share").alias("impurity"), F.col("_hits").alias("hits"))
+            inner = level.where(~F.col("is_leaf")).join(joined, on=["tree", "path"])
+            done = done.unionByName(inner.select(
+                "tree", "path", "inside", _own_collapse(F.col("events"), alone, F.col("inside")).alias("events")))
+        below = store.scratch(f"{name}_{depth}", done)
+    if below is None:
+        raise ValueError("there are no trees to prune")
+    return below.select("tree", "inside.*"), below.select("tree", F.inline("events"))
+
+
 # ---------------------------------------------------------------------------
 # Scoring
 # ---------------------------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from qamine.functions.cleaning import parse_datetime_text
 from qamine.functions.tags import has_tag
@@ -12,6 +13,7 @@ from qamine.operators.tags import (
     INLINE_VOCABULARY_LIMIT,
     VOCABULARY_ROWS,
     baskets,
+    baskets_from_flags,
     line_tags,
     matrix_long,
     matrix_wide,
@@ -23,7 +25,7 @@ from qamine.operators.tags import (
 from qamine.operators.activity import MIN_REPUTATION
 from qamine.plans.loading import LOADED_TABLES_SQL, load_tables, new_store
 from qamine.session import read_raw, shared_dir
-from qamine.sources.csv import read_csv_by_header, write_csv
+from qamine.sources.csv import read_csv_by_header, read_csv_positional, read_csv_titles, write_csv, write_csv_titled
 from qamine.sources.tables import TableStore
 
 MIN_SUPPORT = 0.01
@@ -98,6 +100,64 @@ def tag_association_full_vocabulary(spark: SparkSession, source_dir: str) -> Dat
     return tag_association(spark, source_dir, vocabulary_rows=None)
 
 
+def write_tag_matrix(lines: DataFrame, terms: list[str], path: str) -> None:
+    """Writes the 0/1 matrix of question lines as headered CSV: ``Id``, then one column per tag of ``terms``."""
+    write_csv_titled(matrix_wide(lines, terms).drop("line_no"), ["Id", *terms], path)
+
+
+def association_from_matrix(spark: SparkSession, path: str, min_support: float = MIN_SUPPORT,
+                            min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Association rules mined from a stored question-by-tag 0/1 matrix, without the questions.
+
+    ``path`` is a headered CSV file, or a folder of them with the same header:
+    a label, then a flag per tag.  The flags are read by position and the tags
+    taken from the header as written, so tags may differ only in case or be
+    named like the label column.  Every record is a basket.
+    """
+    store = new_store(spark, "matrix-association")
+    tags = read_csv_titles(spark, path)[1:]
+    schema = T.StructType([T.StructField("label", T.StringType())]
+                          + [T.StructField(f"flag_{i}", T.IntegerType()) for i in range(len(tags))])
+    _, rules, _ = mine(store, baskets_from_flags(read_csv_positional(spark, path, schema), tags), min_support, min_confidence)
+    return store.replace("rules", rules)
+
+
+def suggest_tags(b: DataFrame, rules: DataFrame) -> DataFrame:
+    """``(line_no, id, tag, confidence, n_rules)``: tags that ``rules`` expect in a basket that lacks them.
+
+    A rule applies to a basket that holds its whole antecedent, and not its
+    consequent, which must be a single tag.  Per basket and tag, ``confidence``
+    is that of the strongest such rule.
+
+    Equal baskets are judged once.  They meet only the rules filed under one of
+    their tags: each rule is filed under the rarest tag of its antecedent, so a
+    popular tag draws few candidates.
+    """
+    single = rules.where(F.size("consequent") == 1).select(
+        "antecedent", F.element_at("consequent", 1).alias("tag"), "confidence")
+    distinct = b.where(F.size("items") > 0).groupBy("items").agg(F.count(F.lit(1)).alias("n"))
+    used = distinct.select("n", F.explode("items").alias("item")).groupBy("item").agg(F.sum("n").alias("used"))
+    filed = (
+        single.select("*", F.explode("antecedent").alias("item"))
+        .join(used, on="item")
+        .groupBy("antecedent", "tag", "confidence")
+        .agg(F.min_by("item", F.struct("used", "item")).alias("item"))
+    )
+    met = distinct.select("items", F.explode("items").alias("item")).join(filed, on="item")
+    applies = met.where((F.size(F.array_except("antecedent", "items")) == 0) & ~F.array_contains("items", F.col("tag")))
+    suggested = applies.groupBy("items", "tag").agg(
+        F.max("confidence").alias("confidence"), F.count(F.lit(1)).alias("n_rules"))
+    return b.join(suggested, on="items").select("line_no", "id", "tag", "confidence", "n_rules")
+
+
+def tag_suggestions(spark: SparkSession, source_dir: str, min_support: float = MIN_SUPPORT,
+                    min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Vocabulary tags that each question line probably lacks, by the association rules of all lines."""
+    store = new_store(spark, "tag-suggestions")
+    _, rules, _ = mine(store, question_baskets(spark, source_dir), min_support, min_confidence)
+    return suggest_tags(store.read("baskets"), store.replace("rules", rules))
+
+
 def sampled_tag_association(spark: SparkSession, source_dir: str, fraction: float = 0.2,
                             seed: int = 2017, min_support: float = MIN_SUPPORT,
                             min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
