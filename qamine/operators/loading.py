@@ -37,6 +37,30 @@ def accepted_rows(raw: DataFrame, spec: TableSpec, parents: Mapping[str, DataFra
     return first_per_key(rows, spec.key, spec.order_column).select(*spec.column_names)
 
 
+def checked_lines(raw: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """``(key, line number, missing_column)`` per line: only what the checks of keys and parents need.
+
+    ``missing_column`` names the first foreign key without an accepted parent, else it is NULL.
+    """
+    narrow = prepare(raw, spec).select(spec.key, spec.order_column, *[fk.column for fk in spec.foreign_keys])
+    flagged = foreign_key_flags(narrow, spec, parents, _parent_key_columns(spec))
+    return flagged.select(spec.key, spec.order_column, "missing_column")
+
+
+def winning_rows(raw: DataFrame, spec: TableSpec, checked: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Of each key that is not stored yet, the first line with all its parents, with the line's number.
+
+    Winners are picked among ``checked`` lines (see :func:`checked_lines`), so
+    the texts are moved only once, to the winners.
+    """
+    order = spec.order_column
+    winners = checked.where(F.col("missing_column").isNull()).groupBy(spec.key).agg(F.min(order).alias(order))
+    if stored is not None:
+        winners = winners.join(stored.select(spec.key), on=spec.key, how="left_anti")
+    # Repeats of a line are identical, so any of them will do.
+    return prepare(raw, spec).join(winners, on=[spec.key, order]).dropDuplicates([spec.key, order])
+
+
 def rejected_lines(raw: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Every distinct raw line the load does not accept, with the reason.
 

@@ -387,8 +387,6 @@ def pruning_steps(nodes: DataFrame, store: TableStore, name: str = "pruning",
             done = done.unionByName(inner.select(
                 "tree", "path", "inside", _own_collapse(F.col("events"), alone, F.col("inside")).alias("events")))
         below = store.scratch(f"{name}_{depth}", done)
-    if below is None:
-        raise ValueError("there are no trees to prune")
     return below.select("tree", "inside.*"), below.select("tree", F.inline("events"))
 
 

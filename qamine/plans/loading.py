@@ -13,7 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qamine.operators.loading import DUPLICATE_KEY, MISSING_PARENT, accepted_rows, rejected_lines
+from qamine.operators.loading import (
+    DUPLICATE_KEY,
+    MISSING_PARENT,
+    accepted_rows,
+    checked_lines,
+    rejected_lines,
+    winning_rows,
+)
 from qamine.schema import LOAD_ORDER, SPECS, required_parents
 from qamine.session import new_run_dir, read_raw
 from qamine.sources.tables import TableStore
@@ -60,6 +67,56 @@ def load_batch(store: TableStore, batch: dict[str, DataFrame], label: str = "bat
     return inserted
 
 
+def load_delivery(store: TableStore, batch: dict[str, DataFrame], number: int) -> None:
+    """Loads one of several deliveries; lines whose parent hasn't arrived wait for the next one.
+
+    ``batch`` maps table names to raw rows; any table may be absent.  Lines
+    without a parent go to the quarantine table ``held_<name>`` as they came.
+    Each delivery tries them again as if they were part of it.  Stored rows are
+    never replaced.  Beside its own columns a stored table has the line's
+    number, ``arrived`` (the delivery that brought it) and ``accepted`` (the
+    one that stored it).
+
+    A delivery that stopped midway can be loaded again: what it stored stays,
+    and a line leaves the quarantine only after it was stored or lost its key.
+    """
+    for spec in LOAD_ORDER:
+        held_name, order = f"held_{spec.name}", spec.order_column
+        held = store.read(held_name) if store.exists(held_name) else None
+        if spec.name not in batch and held is None:
+            continue
+        parts = [held] if held is not None else []
+        if spec.name in batch:
+            parts.append(batch[spec.name].withColumn("arrived", F.lit(number)))
+        lines = _union_all(parts)
+        checked = store.scratch(f"checked_{spec.name}_{number}", checked_lines(lines, spec, {
+            p: store.read(p) if store.exists(p) else store.spark.createDataFrame([], f"{SPECS[p].key} bigint") for p in spec.parents}))
+        stored = store.read(spec.name) if store.exists(spec.name) else None
+        rows = winning_rows(lines, spec, checked, stored)
+        if held is None:
+            arrived = rows.withColumn("arrived", F.lit(number))
+        else:
+            earlier = held.groupBy(order).agg(F.min("arrived").alias("arrived"))
+            arrived = rows.join(earlier, on=order, how="left").withColumn("arrived", F.coalesce("arrived", F.lit(number)))
+        store.append(spec.name, arrived.withColumn("accepted", F.lit(number)).select(
+            *dict.fromkeys([*spec.column_names, order, "arrived", "accepted"])), spec.key)
+        if spec.foreign_keys:
+            waiting = checked.where(F.col("missing_column").isNotNull()).select(order).distinct()
+            store.replace(held_name, lines.join(waiting, on=order, how="left_semi").select(*lines.columns))
+
+
+def delivery_log(store: TableStore) -> DataFrame:
+    """``(table_name, key_value, line_no, arrived, accepted)`` for every row that deliveries stored."""
+    return _union_all([
+        store.read(spec.name).select(
+            F.lit(spec.name).alias("table_name"),
+            F.col(spec.key).cast("bigint").alias("key_value"),
+            F.col(spec.order_column).cast("bigint").alias("line_no"),
+            "arrived", "accepted")
+        for spec in LOAD_ORDER if store.exists(spec.name)
+    ])
+
+
 PROGRESS_TABLE = "load_progress"
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qamine.operators.activity import FEATURES_3, FEATURES_5, with_label
@@ -18,6 +18,7 @@ from qamine.operators.tree import (
     feature_importance,
     grow_forest,
     leaf_rules,
+    pruning_steps,
     score,
     score_by_tree,
     training_vectors,
@@ -250,6 +251,57 @@ def tree_cross_validated_accuracy(spark: SparkSession, source_dir: str, folds: i
     return cross_validated_accuracy(training, FEATURES_5, variants, store, folds, seed)
 
 
+def pruning_path(training: DataFrame, features: Sequence[str], variants: Sequence[tuple[int, str]], store: TableStore,
+                 folds: int = CV_FOLDS, seed: int = CV_SEED, key: str = "user_id", name: str = "pruning") -> DataFrame:
+    """Cost-complexity pruning path of one tree per ``(n_features, criterion)`` variant, with held-out accuracy.
+
+    One row per variant and alpha at which its pruned tree changes, from 0 on.
+    ``cv_accuracy`` is the share of all rows that are predicted correctly by
+    trees grown without their fold and pruned at the same alpha.  The variants'
+    trees and those of all folds grow, and are pruned, as one forest.
+    """
+    rows = store.scratch(f"{name}_rows", training.select(
+        key, *features, "label", fold_of(F.col(key), folds, seed).alias("fold")))
+    specs = [TreeSpec(f"{f}|{k}|{c}", c, MIN_SAMPLES_SPLIT, None, k) for f in ("all", *range(folds)) for k, c in variants]
+    # Tree i belongs to fold i / variants - 1; the first ones train on every row.
+    all_trees = F.array(*[F.lit(i) for i in range(len(specs))])
+    trains = F.filter(all_trees, lambda i: F.floor(i / len(variants)) != F.col("fold") + 1)
+    nodes = grow_forest(training_vectors(rows.withColumn("tree", F.explode(trains)), features, "label", tree="tree"),
+                        specs, features, store, name)
+    held_by = F.explode(F.array(*[F.concat(F.col("fold").cast("string"), F.lit(f"|{k}|{c}")) for k, c in variants]))
+    scored = score_by_tree(rows.select(*features, "label", held_by.alias("_tree")), nodes, features, "_tree")
+    held_out = scored.where(F.col("leaf_path").isNotNull()).groupBy(F.col("_tree").alias("tree"), "leaf_path").agg(
+        F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1"))
+    full, steps = pruning_steps(nodes, store, f"{name}_steps", held_out)
+    changes = full.select("tree", F.lit(0.0).alias("alpha"), F.lit(None).cast("string").alias("path"), "leaves", "impurity", "hits")
+    parts = F.split("tree", r"\|")
+    main = parts[0] == "all"
+    per_alpha = changes.unionByName(steps).groupBy(parts[1].alias("features"), parts[2].alias("criterion"), "alpha").agg(
+        F.max(main).alias("_main"),
+        F.sum(F.when(main, F.col("leaves"))).alias("leaves"),
+        F.sum(F.when(main, F.col("impurity"))).alias("impurity"),
+        F.sum(F.when(~main, F.col("hits"))).alias("hits"),
+        F.array_sort(F.collect_list(F.when(main, F.col("path")))).alias("collapsed"),
+    )
+    so_far = Window.partitionBy("features", "criterion").orderBy("alpha")
+    summed = per_alpha.select(
+        "features", "criterion", "alpha",
+        F.sum("leaves").over(so_far).alias("n_leaves"),
+        F.greatest(F.sum("impurity").over(so_far), F.lit(0.0)).alias("impurity"),
+        "collapsed",
+        (F.coalesce(F.sum("hits").over(so_far), F.lit(0)) / F.lit(max(1, rows.count()))).alias("cv_accuracy"),
+        "_main",
+    )
+    return summed.where("_main").drop("_main")
+
+
+def tree_pruning_path(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the four reputation trees shrink as leaves cost more, and how well each size predicts unseen users."""
+    store = new_store(spark, "tree-pruning")
+    training = training_rows(spark, source_dir, store, FEATURES_5)
+    return pruning_path(training, FEATURES_5, [(k, c) for k in (3, 5) for c in (GINI, ENTROPY)], store)
+
+
 def reputation_tree_depth5(spark: SparkSession, source_dir: str, max_depth: int = 5) -> DataFrame:
     """The exact five-feature gini tree with every node at ``max_depth`` made a leaf."""
     store = new_store(spark, "tree-depth5")
