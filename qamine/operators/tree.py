@@ -41,8 +41,8 @@ ENTROPY = "entropy"
 NODE_COLUMNS = ("tree", "criterion", "path", "depth", "feature", "threshold", "impurity", "n", "n0", "n1",
                 "prediction", "is_leaf")
 
-# Trees with at most this many internal nodes are scored by one compiled
-# CASE expression; larger trees are scored with one join per level.
+# Trees with at most this many internal nodes are scored by one expression;
+# larger trees are scored with one join per level.
 COMPILE_LIMIT = 2000
 
 
@@ -78,12 +78,14 @@ def entropy(c0: Column, c1: Column) -> Column:
 
 
 def _per_tree(specs: Sequence[TreeSpec], value) -> Column:
-    """A CASE over the tree id giving ``value(spec)`` for each tree."""
-    expr = None
+    """``value(spec)`` of each row's tree, with one branch per distinct value."""
+    by_value: dict = {}
     for i, s in enumerate(specs):
-        v = value(s)
-        lit = F.lit(v) if not isinstance(v, Column) else v
-        expr = F.when(F.col("tree") == i, lit) if expr is None else expr.when(F.col("tree") == i, lit)
+        by_value.setdefault(value(s), []).append(i)
+    last, *others = by_value
+    expr = F.lit(last)
+    for v in others:
+        expr = F.when(F.col("tree").isin(by_value[v]), F.lit(v)).otherwise(expr)
     return expr
 
 
@@ -394,22 +396,47 @@ def pruning_steps(nodes: DataFrame, store: TableStore, name: str = "pruning",
 # Scoring
 # ---------------------------------------------------------------------------
 
-def _compiled(nodes: list[dict], features: Sequence[str]) -> Column:
-    """Nested CASE giving ``struct(leaf_path, prediction, p1)`` for one tree."""
-    by_path = {r["path"]: r for r in nodes}
-    if not by_path:  # grown from no rows
+def _constants(values: Sequence, kind: str) -> Column:
+    """A constant array; as one text it takes one call, however many values it has."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
+def _compiled(nodes: list[dict], features: Sequence[str], tree: Column | None = None) -> Column:
+    """``struct(leaf_path, prediction, p1)`` of the leaf that a row reaches.
+
+    All nodes lie in flat arrays, and a loop follows the children's positions,
+    so deep trees need no deep expression.  A leaf is its own child.  ``tree``
+    names each row's tree, if there are several; other trees give NULLs.
+    """
+    if not nodes:  # grown from no rows
         return F.lit(None).cast("struct<leaf_path: string, prediction: int, p1: double>")
+    place = {(r["tree"], r["path"]): i for i, r in enumerate(nodes, 1)}
 
-    def build(path: str) -> Column:
-        r = by_path[path]
-        if r["is_leaf"]:
-            p1 = float(r["n1"]) / float(r["n"]) if r["n"] else 0.0
-            return F.struct(F.lit(path).alias("leaf_path"), F.lit(int(r["prediction"])).alias("prediction"),
-                            F.lit(p1).alias("p1"))
-        value = F.col(r["feature"]).cast("double")
-        return F.when(value <= F.lit(float(r["threshold"])), build(path + "L")).otherwise(build(path + "R"))
+    def child(i: int, r: dict, side: str) -> int:
+        return i if r["is_leaf"] else place[r["tree"], r["path"] + side]
 
-    return build("")
+    left, right = (_constants([child(i, r, side) for i, r in enumerate(nodes, 1)], "int") for side in "LR")
+    feature = _constants([1 if r["is_leaf"] else features.index(r["feature"]) + 1 for r in nodes], "int")
+    threshold = _constants([0.0 if r["is_leaf"] else float(r["threshold"]) for r in nodes], "double")
+    x = F.array(*[F.col(f).cast("double") for f in features])
+    roots = {name: i for (name, path), i in place.items() if path == ""}
+    root = F.lit(next(iter(roots.values())))
+    if tree is not None:
+        root = F.lit(None).cast("int")
+        for name, i in roots.items():
+            root = F.when(tree == name, F.lit(i)).otherwise(root)
+
+    def step(node: Column, _: Column) -> Column:
+        goes_left = F.element_at(x, F.element_at(feature, node)) <= F.element_at(threshold, node)
+        return F.when(goes_left, F.element_at(left, node)).otherwise(F.element_at(right, node))
+
+    steps = F.sequence(F.lit(1), F.lit(max(1, *(len(r["path"]) for r in nodes))))
+    leaf = F.aggregate(steps, root, step)
+    return F.struct(
+        F.element_at(_constants([r["path"] for r in nodes], "string"), leaf).alias("leaf_path"),
+        F.element_at(_constants([int(r["prediction"]) for r in nodes], "int"), leaf).alias("prediction"),
+        F.element_at(_constants([r["n1"] / r["n"] if r["n"] else 0.0 for r in nodes], "double"), leaf).alias("p1"),
+    )
 
 
 _LEAF_FIELDS = {
@@ -435,9 +462,9 @@ def _collect_small(nodes: DataFrame) -> list[dict] | None:
 def score(df: DataFrame, nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     """Adds ``leaf_path``, ``prediction`` and ``p1`` from one tree's node table.
 
-    A tree with at most ``COMPILE_LIMIT`` internal nodes is compiled into a
-    single CASE expression (no shuffle, code-generated); a larger one is
-    walked with one join per level against the node table.
+    A tree with at most ``COMPILE_LIMIT`` internal nodes, however deep, is
+    walked within one expression, without a shuffle; a larger one with one join
+    per level against the node table.
     """
     rows = _collect_small(nodes)
     if rows is not None:
@@ -449,25 +476,15 @@ def score_by_tree(df: DataFrame, nodes: DataFrame, features: Sequence[str], tree
     """Like :func:`score`, but each row names the tree that scores it in column ``tree``.
 
     ``nodes`` may hold many trees (its ``tree`` column).  When all of them
-    together have at most ``COMPILE_LIMIT`` internal nodes they become one
-    CASE over the tree name; otherwise rows walk the trees with joins on
+    together have at most ``COMPILE_LIMIT`` internal nodes, rows walk them
+    within one expression; otherwise they walk the trees with joins on
     ``(tree, path)``.  A row whose tree is not in ``nodes`` gets NULLs.
     """
     rows = _collect_small(nodes)
     if rows is None:
         keyed = df.withColumn("_tree", F.col(tree))
         return _score_by_joins(keyed, nodes.withColumnRenamed("tree", "_tree"), features, ["_tree"]).drop("_tree")
-    by_tree: dict[str, list[dict]] = {}
-    for r in rows:
-        by_tree.setdefault(r["tree"], []).append(r)
-    expr = None
-    for name in sorted(by_tree):
-        compiled = _compiled(by_tree[name], features)
-        cond = F.col(tree) == F.lit(name)
-        expr = F.when(cond, compiled) if expr is None else expr.when(cond, compiled)
-    if expr is None:
-        expr = F.lit(None).cast("struct<leaf_path:string,prediction:int,p1:double>")
-    return _unpack_leaf(df.withColumn("_leaf", expr))
+    return _unpack_leaf(df.withColumn("_leaf", _compiled(rows, features, F.col(tree))))
 
 
 def _score_by_joins(df: DataFrame, nodes: DataFrame, features: Sequence[str],

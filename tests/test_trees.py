@@ -267,3 +267,19 @@ def test_score_by_tree_picks_each_rows_tree(spark, compile_limit):
         else:
             assert result == singles[r["which"]][(r["a"], r["b"])]
             assert len(r["leaf_path"]) <= (1 if r["which"] == "stump" else 10)
+
+
+def test_a_chain_of_1900_splits_is_scored(spark):
+    depth = 1900
+    rows = []
+    for i in range(depth + 1):
+        last = i == depth
+        if not last:
+            rows.append(("t", "R" * i, i, "a", i + 0.5, 2, 1, 0, False))
+        rows.append(("t", "R" * depth if last else "R" * i + "L", i + (not last), None, None, 1, i % 2, i % 2, True))
+    nodes = spark.createDataFrame(rows, "tree string, path string, depth int, feature string, threshold double, n long, n1 long, prediction int, is_leaf boolean")
+    scored = score(spark.range(depth + 5).select(F.col("id").alias("a")), nodes, ["a"]).collect()
+    assert len(scored) == depth + 5
+    for r in scored:
+        leaf = min(r.a, depth)
+        assert (r.leaf_path, r.prediction) == ("R" * leaf + "L" * (leaf < depth), leaf % 2)
