@@ -1,8 +1,9 @@
 """Groups documents whose sets of word n-grams are nearly equal, by a grouped prefix join.
 
 Two sets with a Jaccard similarity of t share an element among the first
-``n - ceil(t * n) + 1`` of each, whatever order all sets follow.  Rare n-grams
-come first here, so unrelated documents hardly meet:
+``n - ceil(t * n) + 1`` of each, whatever order all sets follow.  N-grams with a
+rare word come first here: no more documents can share one than hold the word,
+so unrelated documents hardly meet.
 
 1. Documents with equal sets are one class, and only its first document goes on.
 2. Documents that share a prefix element form a group, named after its first
@@ -36,7 +37,7 @@ from qamine.llm.text import chunks, hash_words, inside_one_text, list_array, spl
 from qamine.session import new_run_dir
 
 #: Word frequencies are kept for this many classes of words, as a power of two.
-FREQUENCY_BITS = 17
+FREQUENCY_BITS = 21
 
 #: Set elements that one task compares at a time; a pair of blocks has twice as many.
 BLOCK_ELEMENTS = 1_000_000
@@ -64,15 +65,15 @@ def word_frequencies(documents: DataFrame) -> np.ndarray:
 
     counted = documents.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
     found = counted.toPandas()
-    levels = np.zeros(1 << FREQUENCY_BITS, np.uint64)
-    levels[found["class"].to_numpy(np.int64)] = np.round(8 * np.log2(1 + found["n"].to_numpy(np.float64))).astype(np.uint64)
+    levels = np.zeros(1 << FREQUENCY_BITS, np.uint16)
+    levels[found["class"].to_numpy(np.int64)] = np.round(8 * np.log2(1 + found["n"].to_numpy(np.float64)))
     return levels
 
 
 def shingle_sets(texts: pa.Array, size: int, levels: np.ndarray) -> list[np.ndarray]:
     """Each text's distinct runs of ``size`` words as sorted 64-bit numbers, rare ones first.
 
-    The upper ten bits hold how frequent the words are, the others a hash.  A
+    The upper ten bits hold how frequent the rarest word is, the others a hash.  A
     text of fewer words has one run of all of them; a text without words has none.
     """
     words, starts = _lowered(texts)
@@ -82,9 +83,10 @@ def shingle_sets(texts: pa.Array, size: int, levels: np.ndarray) -> list[np.ndar
 
     def numbered(length: int) -> np.ndarray:
         runs = window_hashes(hashes, length)
-        sums = np.cumsum(np.concatenate([[0], frequency]).astype(np.int64))
-        mean = (sums[length:] - sums[: len(runs)]) // length
-        return (np.minimum(mean, 1023).astype(np.uint64) << np.uint64(54)) | (runs >> np.uint64(10))
+        rarest = np.full(len(runs), 1023, np.uint16)
+        for shift in range(length):
+            rarest = np.minimum(rarest, frequency[shift : shift + len(runs)])
+        return (rarest.astype(np.uint64) << np.uint64(54)) | (runs >> np.uint64(10))
 
     whole = numbered(size)
     short = {int(n): numbered(int(n)) for n in set(counts[(counts > 0) & (counts < size)].tolist())}
