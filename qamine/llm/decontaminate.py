@@ -217,9 +217,10 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, remove: str = "doc
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove is 'documents' or 'spans', not {remove!r}")
-    matched = benchmark_matches(documents, benchmark, window)
+    others = F.struct(*(name for name in documents.columns if name != "text")).alias("others")
+    matched = benchmark_matches(documents.select("doc_id", "text", others), benchmark, window)
     if remove == "documents":
         kept = matched.where(F.size("match.spans") == 0)
     else:
         kept = matched.withColumn("text", _without_spans("text", "match.spans"))
-    return kept.select(*documents.columns)
+    return kept.select(*(F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in documents.columns))

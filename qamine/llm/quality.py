@@ -199,6 +199,9 @@ def quality_report(documents: DataFrame) -> DataFrame:
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The documents that the quality rules keep, with their columns unchanged."""
+    read = ("text", "lang")
+    others = F.struct(*(name for name in documents.columns if name not in read)).alias("others")
+    judged = judge_quality(documents.select(*read, others))
     # A filter would make Spark measure every text again to decide it; a generator takes the verdict as it is.
-    row = F.array(F.struct(*(F.col(name) for name in documents.columns)))
-    return judge_quality(documents).select(F.inline(F.when(F.col("quality.kept"), row)))
+    columns = (F.col(name) if name in read else F.col("others")[name].alias(name) for name in documents.columns)
+    return judged.select(F.inline(F.when(F.col("quality.kept"), F.array(F.struct(*columns)))))

@@ -179,10 +179,13 @@ def test_network_learns_from_every_training_document(spark, make_documents):
 def test_pipeline_runs_all_stages(spark, make_documents, tmp_path):
     rng = random.Random(9)
     bodies = [" ".join(rng.choices([f"w{i}" for i in range(300)], k=60)) for _ in range(40)]
-    make_documents([*bodies, bodies[0], "short", None]).drop("match", "n_words").write.parquet(f"{tmp_path}/documents.parquet")
+    documents = make_documents([*bodies, bodies[0], "short", None]).withColumn("quality", F.lit("fine"))
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, " ".join(bodies[1].split()[:12]))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in mix} == set(range(40)) - {1} and {r.copies for r in mix} == {1}
+    before = {r.doc_id: r.asDict() for r in documents.collect()}
+    assert all({**before[r.doc_id], "copies": 1} == r.asDict() for r in mix)
 
 
 def test_signatures_lose_no_link_and_refuse_unrelated_sets():
