@@ -20,7 +20,10 @@ from tokenizers import Tokenizer
 from qamine.llm.text import chunks
 
 #: Distinct stretches of text whose counts a task remembers, to bound its memory.
-REMEMBERED = 400_000
+REMEMBERED = 50_000
+
+#: Bytes of text whose stretches a task holds at a time.
+HELD_BYTES = 512 << 10
 
 #: All but the last character of a run of white space, or a run that ends the text: a pre-token of its own.
 _WIDE_SPACE = re.compile(r"([^\S\x1c-\x1f]+(?=[^\S\x1c-\x1f](?:\S|[\x1c-\x1f]))|[^\S\x1c-\x1f]+\Z)")
@@ -122,8 +125,10 @@ def token_count(spark: SparkSession, definition: str, text: Column | str) -> Col
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         if not counters:
+            # Spark runs a task per core already; more threads only hold more memory.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
             counters.append(TokenCounter(*shared.value))
-        return pa.array([n for part in chunks(texts) for n in counters[0].count(part.to_pylist())], pa.int64())
+        return pa.array([n for part in chunks(texts, HELD_BYTES) for n in counters[0].count(part.to_pylist())], pa.int64())
 
     return count.asNondeterministic()(text)
 
