@@ -64,9 +64,10 @@ def word_frequencies(documents: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(totals[at])], names=["class", "n"])
 
     counted = documents.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n"))
-    found = counted.toPandas()
+    level = F.round(8 * F.log2(1 + F.col("n"))).cast("short")
+    found = counted.select("class", level.alias("level")).toArrow()
     levels = np.zeros(1 << FREQUENCY_BITS, np.uint16)
-    levels[found["class"].to_numpy(np.int64)] = np.round(8 * np.log2(1 + found["n"].to_numpy(np.float64)))
+    levels[found["class"].to_numpy()] = found["level"].to_numpy()
     return levels
 
 

@@ -138,7 +138,7 @@ def _slots_of(phrases: DataFrame, slots: int) -> np.ndarray:
         for batch in batches:
             yield pa.record_batch([pa.array(phrase_slots(batch.column(0).cast(pa.binary()).to_pylist(), slots))], names=["slot"])
 
-    return phrases.select("phrase").mapInArrow(find, "slot int").distinct().toPandas()["slot"].to_numpy()
+    return phrases.select("phrase").mapInArrow(find, "slot int").distinct().toArrow()["slot"].to_numpy()
 
 
 def count_phrases(
