@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qamine.functions.cleaning import parse_datetime_text
-from qamine.functions.tags import has_tag
+from qamine.functions.tags import has_tag, parse_tags
 from qamine.operators.association import association_rules, frequent_itemsets
 from qamine.operators.tags import (
     INLINE_VOCABULARY_LIMIT,
@@ -22,7 +22,7 @@ from qamine.operators.tags import (
     vocabulary,
     vocabulary_terms,
 )
-from qamine.operators.activity import MIN_REPUTATION
+from qamine.operators.activity import LABEL_REPUTATION, MIN_REPUTATION
 from qamine.plans.loading import LOADED_TABLES_SQL, load_tables, new_store
 from qamine.session import read_raw, shared_dir
 from qamine.sources.csv import read_csv_by_header, read_csv_positional, read_csv_titles, write_csv, write_csv_titled
@@ -225,6 +225,48 @@ def association_rules_by_year(spark: SparkSession, source_dir: str, min_support:
     return store.replace("rules_by_year", out)
 
 
+def tag_rules_by_reputation_class(spark: SparkSession, source_dir: str, min_support: float = MIN_SUPPORT,
+                                  min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Tag rules of questions whose asker is above the labelled reputation (``label`` 1), and of all others (0).
+
+    The asker is the owner of the accepted post with the question's id;
+    questions without one are left out.  Support, N and every statistic are
+    those of the label's own questions.
+    """
+    store = new_store(spark, "rules-by-class")
+    t = load_tables(spark, source_dir, store, ["members", "posts"])
+    users = t["members"].select(F.col("uid").alias("owner_user_id"),
+                                F.coalesce((F.col("reputation") > LABEL_REPUTATION).cast("int"), F.lit(0)).alias("label"))
+    askers = t["posts"].select(F.col("pid").alias("id"), "owner_user_id").join(users, on="owner_user_id").select("id", "label")
+    labelled = store.replace("baskets_by_label", question_baskets(spark, source_dir).join(askers, on="id"))
+    parts = []
+    for label in (0, 1):
+        _, rules, _ = mine(store, labelled.where(F.col("label") == label), min_support, min_confidence, f"_{label}")
+        parts.append(rules.select(F.lit(label).alias("label"), *rules.columns))
+    return store.replace("rules_by_label", parts[0].unionByName(parts[1]))
+
+
+def tag_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per tag: its questions and their askers, and the comments and votes that the questions' posts received.
+
+    A question is a distinct id that is an accepted post; it carries the tags of
+    all its lines and counts in full for each.  Comments and votes are summed
+    per post first, so a popular post is one row when tags are joined.
+    """
+    store = new_store(spark, "tag-engagement")
+    t = load_tables(spark, source_dir, store, ["members", "posts", "comments", "votes"])
+    carried = _lines(spark, source_dir).select("id", F.explode(parse_tags(F.col("tags"))).alias("tag")).distinct()
+    comments = t["comments"].groupBy(F.col("post_id").alias("id")).agg(F.count(F.lit(1)).alias("num_comments"))
+    votes = t["votes"].groupBy(F.col("post_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("num_votes"),
+        F.count_if(F.col("vote_type_id") == 2).alias("up_votes"),
+        F.count_if(F.col("vote_type_id") == 3).alias("down_votes"))
+    posts = t["posts"].select(F.col("pid").alias("id"), "owner_user_id").join(comments, "id", "left").join(votes, "id", "left")
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("num_comments", "num_votes", "up_votes", "down_votes")]
+    return carried.join(posts, on="id").groupBy("tag").agg(
+        F.count(F.lit(1)).alias("n_questions"), F.count_distinct("owner_user_id").alias("n_askers"), *counts)
+
+
 def tag_rule_drift(spark: SparkSession, source_dir: str, min_support: float = MIN_SUPPORT,
                    min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Per tag rule: the dated years in which it holds, and how its lift moves between them.
@@ -500,3 +542,11 @@ JOIN posts_l p ON p.pid = b.id
 JOIN members_l u ON u.uid = p.owner_user_id
 WHERE u.reputation > 110
 GROUP BY p.owner_user_id, t.tag"""
+TAG_ENGAGEMENT_SQL = LOADED_TABLES_SQL.rstrip() + ",\n" + _PARSED_TAGS_SQL.removeprefix("WITH\n") + """,
+tagged AS (SELECT DISTINCT q.id, t.tag FROM line_tags t JOIN question_posts q USING (line_no))
+SELECT tag, count(*) AS n_questions, count(DISTINCT p.owner_user_id) AS n_askers,
+  CAST(sum((SELECT count(*) FROM comments_l c WHERE c.post_id = p.pid)) AS BIGINT) AS num_comments,
+  CAST(sum((SELECT count(*) FROM votes_l v WHERE v.post_id = p.pid)) AS BIGINT) AS num_votes,
+  CAST(sum((SELECT count(*) FROM votes_l v WHERE v.post_id = p.pid AND v.vote_type_id = 2)) AS BIGINT) AS up_votes,
+  CAST(sum((SELECT count(*) FROM votes_l v WHERE v.post_id = p.pid AND v.vote_type_id = 3)) AS BIGINT) AS down_votes
+FROM tagged JOIN posts_l p ON p.pid = tagged.id GROUP BY tag"""

@@ -2,7 +2,8 @@
 
 import random
 
-from qamine.plans import tags
+import oracle
+from qamine.plans import loading, tags
 from qamine.session import new_run_dir
 
 
@@ -39,3 +40,24 @@ def test_suggestions_equal_applying_every_rule_to_every_line(spark, data_root):
     found = tags.tag_suggestions(spark, source).collect()
     assert {(r.line_no, r.tag): (r.id, r.confidence, r.n_rules) for r in found} == expected
     assert len(found) == len(expected) > 100
+
+
+def test_engagement_matches_sql(spark, data_root):
+    source = f"{data_root}/odd"
+    assert oracle.assert_same(tags.tag_engagement(spark, source), tags.TAG_ENGAGEMENT_SQL, source) > 20
+
+
+def test_class_rules_count_within_their_class(spark, data_root):
+    source = f"{data_root}/odd"
+    reputation = {r.uid: r.reputation or 0 for r in loading.load_members(spark, source).collect()}
+    owner = {r.pid: r.owner_user_id for r in loading.load_posts(spark, source).select("pid", "owner_user_id").collect()}
+    carried = {0: [], 1: []}
+    for line in tags.question_baskets(spark, source).collect():
+        if line.id in owner:
+            carried[int(reputation[owner[line.id]] > 180)].append(set(line["items"]))
+    found = tags.tag_rules_by_reputation_class(spark, source).collect()
+    assert {r.label for r in found} == {0, 1}
+    for r in found:
+        both = sum({*r.antecedent, *r.consequent} <= basket for basket in carried[r.label])
+        left = sum(set(r.antecedent) <= basket for basket in carried[r.label])
+        assert (r.support, r.confidence, r.coverage) == (both, both / left, left / len(carried[r.label]))
