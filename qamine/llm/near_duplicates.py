@@ -5,13 +5,15 @@ Two sets with a Jaccard similarity of t share an element among the first
 rare word come first here: no more documents can share one than hold the word,
 so unrelated documents hardly meet.
 
-1. Documents with equal sets are one class, and only its first document goes on.
-2. Documents that share a prefix element form a group, named after its first
-   document.  The groups of one family of copies have the same name, so they
-   are one group and its members are sent and compared once.
-3. A group's members are filtered by signatures, which count a set's elements by
-   hash bucket.  Two signatures bound what their sets can share, so the filter
-   loses no link, and they take a small part of the sets' space.
+1. Documents with equal prefixes and set sizes are one bundle.  Each task sends
+   the elements of a bundle's prefix once, however many documents it holds.
+2. Bundles that share an element form a group, named after its lowest bundle.
+   The groups of one family of copies mostly have the same name, so they are
+   one group and its members are sent and compared once.  No pairs are written.
+3. Groups are expanded to their members, one for each distinct set.  Signatures,
+   which count a set's elements by hash bucket, filter them.  Two signatures
+   bound what their sets can share, so the filter loses no link, and they take a
+   small part of the sets' space.
 4. The sets of those that remain are compared exactly.  A group returns the
    components that it finds, not its pairs, so thousands of near copies give
    thousands of rows.
@@ -23,8 +25,7 @@ blocks is compared by a task of its own.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -119,32 +120,37 @@ def signature(elements: np.ndarray) -> np.ndarray:
     return np.bincount((elements & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets).astype(np.uint8)
 
 
-def _prefix_column(size: int, percent: int, shared) -> Column:
-    """Per text the size of its set, a digest of it, its prefix and its signature."""
+def describe_sets(documents: DataFrame, size: int, percent: int, shared) -> DataFrame:
+    """Per document the size of its set, a digest of it, its bundle and its signature.
 
-    @F.arrow_udf("n_shingles long, digest binary, prefix array<long>, signature binary")
-    def build(texts: pa.Array) -> pa.Array:
-        sizes, digests, prefixes, signatures = [], [], [], []
-        for part in chunks(texts):
-            for found in shingle_sets(part, size, shared.value):
-                n = len(found)
-                sizes.append(n)
-                digests.append(xxhash.xxh3_128_digest(found.tobytes()) if n else None)
-                signatures.append(signature(found).tobytes())
-                prefixes.append(found[: n - (percent * n + 99) // 100 + 1] if n else found)
-        flat = np.concatenate(prefixes).view(np.int64) if prefixes else np.zeros(0, np.int64)
-        lengths = np.array([len(p) for p in prefixes], np.int64)
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(sizes, pa.int64()),
-                pa.array(digests, pa.binary()),
-                list_array(pa.array(flat), lengths),
-                pa.array(signatures, pa.binary()),
-            ],
-            names=["n_shingles", "digest", "prefix", "signature"],
-        )
+    The first document of each bundle in a task also carries the prefix; it is null for the others.
+    """
 
-    return build.asNondeterministic()("text")
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent: set[int] = set()
+        for batch in batches:
+            ids, at = batch.column("doc_id"), 0
+            for part in chunks(batch.column("text")):
+                rows = []
+                for found in shingle_sets(part, size, shared.value):
+                    n = len(found)
+                    if not n:
+                        rows.append((0, None, None, None, None))
+                        continue
+                    prefix = found[: n - (percent * n + 99) // 100 + 1]
+                    bundle = xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=n) - (1 << 63)
+                    elements = None if bundle in sent else prefix.view(np.int64)
+                    sent.add(bundle)
+                    rows.append((n, xxhash.xxh3_128_digest(found.tobytes()), bundle, signature(found).tobytes(), elements))
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)]
+                yield pa.RecordBatch.from_arrays([ids.slice(at, len(part)), *columns], names=names)
+                at += len(part)
+
+    names = ["doc_id", "n_shingles", "digest", "bundle", "signature", "prefix"]
+    types = [pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {id_type}, n_shingles long, digest binary, bundle long, signature binary, prefix array<long>"
+    return documents.select("doc_id", "text").mapInArrow(describe, schema)
 
 
 def _components(
@@ -237,6 +243,16 @@ def _dealt(members: DataFrame, block_elements: int) -> DataFrame:
     return dealt.select(*members.columns, F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
 
 
+def _grouped_bundles(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """(group_id, bundle) for bundles that share a prefix element, and for those that hold several distinct sets."""
+    # One shuffle by element serves both the search for shared elements and the join with them.
+    entries = sets.select(F.explode("prefix").alias("element"), "bundle").repartition("element")
+    shared = entries.groupBy("element").agg(F.min("bundle").alias("group_id"), F.max("bundle").alias("last"))
+    shared = shared.where("group_id < last").select("element", "group_id")
+    several = classes.groupBy("bundle").count().where("count > 1").select(F.col("bundle").alias("group_id"), "bundle")
+    return entries.join(shared, "element").select("group_id", "bundle").unionAll(several).distinct()
+
+
 def near_duplicate_components(
     documents: DataFrame, shingle: int = 5, percent: int = 80, block_elements: int = BLOCK_ELEMENTS
 ) -> DataFrame:
@@ -251,22 +267,15 @@ def near_duplicate_components(
     folder = new_run_dir(spark, "near-duplicates")
     documents = documents.select("doc_id", "text")
     levels = spark.sparkContext.broadcast(word_frequencies(documents))
-    documents.select("doc_id", _prefix_column(shingle, percent, levels).alias("s")).select("doc_id", "s.*").write.parquet(
-        f"{folder}/prefixes"
-    )
-    prefixes = spark.read.parquet(f"{folder}/prefixes")
-    classes = prefixes.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
+    describe_sets(documents, shingle, percent, levels).write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    classes = sets.where("digest IS NOT NULL").groupBy("digest")
+    classes = classes.agg(F.min("doc_id").alias("class_id"), F.min("bundle").alias("bundle"), F.min("n_shingles").alias("n_shingles"))
     classes.write.parquet(f"{folder}/classes")
     classes = spark.read.parquet(f"{folder}/classes")
-    firsts = prefixes.join(classes.select(F.col("class_id").alias("doc_id")), "doc_id", "left_semi")
-    # Sizes of linked sets are in the same or in neighbouring bands, so each set goes to its own band and the next.
-    # The bands are a little wider than need be, for the rounding of logarithms.
-    band = F.floor(F.log(F.col("n_shingles")) / -math.log(percent / 100 - 0.001)).cast("int")
-    entries = firsts.select("doc_id", F.explode("prefix").alias("element"), band.alias("band"))
-    entries = entries.select("doc_id", F.explode(F.array(F.xxhash64("element", "band"), F.xxhash64("element", F.col("band") + 1))).alias("key"))
-    groups = entries.groupBy("key").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("n")).where("n > 1")
-    entries.join(groups, "key").select("group_id", "doc_id").distinct().write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members").join(firsts.select("doc_id", "n_shingles", "signature"), "doc_id")
+    _grouped_bundles(sets, classes).write.parquet(f"{folder}/groups")
+    members = spark.read.parquet(f"{folder}/groups").join(classes, "bundle").withColumnRenamed("class_id", "doc_id")
+    members = members.select("group_id", "doc_id", "n_shingles").join(sets.select("doc_id", "signature"), "doc_id")
 
     def filter_(table: pa.Table) -> pa.Table:
         ids, sizes = table["doc_id"].to_numpy(), table["n_shingles"].to_numpy()
@@ -277,7 +286,7 @@ def near_duplicate_components(
     )
     plausible = plausible.select(F.col("b").alias("group_id"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     plausible.write.parquet(f"{folder}/plausible")
-    members = spark.read.parquet(f"{folder}/plausible").join(prefixes.select("doc_id", "n_shingles"), "doc_id")
+    members = spark.read.parquet(f"{folder}/plausible").join(sets.select("doc_id", "n_shingles"), "doc_id")
     places = _dealt(members, block_elements).groupBy("doc_id").agg(F.collect_list(F.struct("group_id", "low", "high")).alias("to"))
     places.write.parquet(f"{folder}/places")
     sent = (
@@ -288,13 +297,13 @@ def near_duplicate_components(
     )
 
     def compare(table: pa.Table) -> pa.Table:
-        sets = [row.values.to_numpy().view(np.uint64) for row in table["elements"]]
-        return _link_table(linked_members(table["doc_id"].to_numpy(), sets, percent))
+        elements = [row.values.to_numpy().view(np.uint64) for row in table["elements"]]
+        return _link_table(linked_members(table["doc_id"].to_numpy(), elements, percent))
 
     links = sent.groupBy("group_id", "low", "high").applyInArrow(compare, "a long, b long")
     found = connected_components(links).withColumnRenamed("node", "class_id")
     named = classes.join(found, "class_id", "left").select("digest", F.coalesce("component", "class_id").alias("component_id"))
-    return prefixes.join(named, "digest", "left").select(
+    return sets.join(named, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
