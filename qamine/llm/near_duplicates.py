@@ -309,9 +309,13 @@ def near_duplicate_components(
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of each near-duplicate component, with all its columns."""
+    """The document with the smallest id of each near-duplicate component, with all its columns.
+
+    Documents without words or without an id stay.
+    """
     spark = documents.sparkSession
-    kept = f"{new_run_dir(spark, 'near-duplicates')}/kept"
+    folder = new_run_dir(spark, "near-duplicates")
     found = near_duplicate_components(documents, shingle, percent)
-    found.where("component_id = doc_id").select("doc_id").write.parquet(kept)
-    return documents.join(spark.read.parquet(kept), "doc_id", "left_semi").select(*documents.columns)
+    # Fewer documents go than stay, so texts need a shuffle only where even these ids are too many to broadcast.
+    found.where("component_id <> doc_id").select("doc_id").write.parquet(f"{folder}/dropped")
+    return documents.join(spark.read.parquet(f"{folder}/dropped"), "doc_id", "left_anti").select(*documents.columns)

@@ -49,6 +49,20 @@ def test_near_duplicates_equal_comparing_all_pairs(make_documents, size, percent
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), first[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_with_equal_prefixes_are_linked_and_one_of_each_stays(spark):
+    """The copies differ in common words only, which come last in every set, so their prefixes are equal."""
+    rare, common = [f"rare{i}" for i in range(60)], [f"c{i}" for i in range(40)]
+    texts = [" ".join(rare + common[:20] + [common[20 + i]] + common[:19]) for i in range(6)]
+    rows = [(i, text, "x") for i, text in enumerate(texts + [texts[2], " ".join(common * 30), None, ""])] + [(None, "no id", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, bundle string").repartition(3)
+    levels = spark.sparkContext.broadcast(near_duplicates.word_frequencies(documents))
+    described = near_duplicates.describe_sets(documents.where("doc_id < 6"), 5, 80, levels)
+    assert described.agg(F.count_distinct("bundle"), F.count_distinct("digest")).head() == (1, 6)
+    kept = near_duplicates.keep_one_of_each(documents)
+    assert kept.columns == documents.columns
+    assert {r.doc_id for r in kept.collect()} == {0, 7, 8, 9, None}
+
+
 def test_components_of_long_chains_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(60, 50), (50, 60), (7, 7), (70, 70), (None, 3)]
     found = components.connected_components(spark.createDataFrame(links, "x long, y long")).collect()
