@@ -6,7 +6,7 @@
    and keeps those that recur.
 2. The recurring anchors are compiled to automata, as many per shard as a task
    can hold, and every text is streamed through each shard's automaton.
-3. The windows around the places it finds are counted by their exact content.
+3. The windows around the places it finds are counted by a 64-bit hash of their words.
    Each window that is found only once reports its own place, so the many that
    do recur need not be sent back.
 """
