@@ -61,3 +61,11 @@ def test_class_rules_count_within_their_class(spark, data_root):
         both = sum({*r.antecedent, *r.consequent} <= basket for basket in carried[r.label])
         left = sum(set(r.antecedent) <= basket for basket in carried[r.label])
         assert (r.support, r.confidence, r.coverage) == (both, both / left, left / len(carried[r.label]))
+
+
+def test_exported_matrix_reads_back_as_the_wide_matrix(spark, data_root):
+    wide = tags.tag_matrix_wide(spark, f"{data_root}/sf0.001").drop("line_no")
+    read = tags.tag_matrix_csv_export(spark, f"{data_root}/sf0.001")
+    assert sorted(read.columns) == sorted(wide.columns) and read.columns[0] == "Id"
+    quoted = [f"`{name}`" for name in wide.columns]
+    assert sorted(map(tuple, read.select(*quoted).collect())) == sorted(map(tuple, wide.select(*quoted).collect()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from qamine.operators import tree as T
 from qamine.operators.tree import ENTROPY, GINI, TreeSpec, grow_forest, score, score_by_tree, training_vectors
+from qamine.plans import trees
 from qamine.plans.loading import new_store
 
 
@@ -283,3 +284,14 @@ def test_a_chain_of_1900_splits_is_scored(spark):
     for r in scored:
         leaf = min(r.a, depth)
         assert (r.leaf_path, r.prediction) == ("R" * leaf + "L" * (leaf < depth), leaf % 2)
+
+
+def test_scored_users_share_the_class_ratio_of_their_leaf(spark, data_root):
+    scored = trees.score_users_tree_3(spark, f"{data_root}/sf0.001").collect()
+    leaves = {}
+    for row in scored:
+        leaves.setdefault(row.leaf_path, []).append(row)
+    assert len({r.user_id for r in scored}) == len(scored) and len(leaves) > 1
+    for rows in leaves.values():
+        share = sum(r.label for r in rows) / len(rows)
+        assert all(abs(r.p1 - share) < 1e-12 and r.prediction == (share > 0.5) for r in rows)
