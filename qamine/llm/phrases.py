@@ -52,8 +52,12 @@ def piece_words(text: bytes | None) -> list[bytes]:
 
 
 def _by_language(hashes: np.ndarray, langs: list[bytes], sizes: np.ndarray | list[int]) -> np.ndarray:
-    """Word hashes that differ by language; ``sizes`` tells how many words of each language follow each other."""
-    return mix(hashes ^ np.repeat(hash_words(langs), sizes))
+    """Word hashes that differ by language; ``sizes`` tells how many words of each language follow each other.
+
+    The line feed, which no word holds, keeps languages apart from words: Spanish
+    "de" would otherwise equal German (de) "es".
+    """
+    return mix(hashes ^ np.repeat(hash_words([b"\n" + lang for lang in langs]), sizes))
 
 
 def phrase_slots(keys: list[bytes], slots: int) -> np.ndarray:
@@ -171,7 +175,7 @@ def count_phrases(
         counts.groupBy("phrase", "until").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/scan-{scan}")
         table.destroy()
         totals = spark.read.schema(_COUNTED).parquet(f"{folder}/scan-{scan}")
-        shorter = F.size(F.split("phrase", " ")) < longest
+        shorter = F.size(F.split(F.substring_index("phrase", "\n", -1), " ")) < longest
         frequent = _slots_of(totals.where((F.col("n") >= least) & shorter), slots)
         new = frequent[reached[frequent] == _NOT_REACHED]
         if len(new):

@@ -61,6 +61,12 @@ def test_collocations_equal_counting_everything(spark, shards, slots, longest):
     assert len(found) > 60
 
 
+def test_words_that_are_names_of_languages_count_for_their_own_language(spark):
+    rows = [("de", "es war")] * 9 + [("es", "de war")] * 7 + [("en us", "one two three four five")] * 5
+    found = phrases.collocations(spark.createDataFrame(rows, "lang string, text string").coalesce(1), 5, 5, 40).collect()
+    assert sorted(map(tuple, found)) == sorted(plain_collocations(rows, 5, 5, 40))
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     rows = [(10**13 - 7, 10**14 + 9, 10**13 + 1, 10**13 + 3), (100, 3 * 10**14, 100, 100), (3, 7, 3, 3)]
     table = spark.createDataFrame(rows, "a long, n long, l long, r long")
