@@ -242,6 +242,16 @@ def test_single_leaf_tree_rule_is_true(spark):
     assert all(r["conditions"] == [] and r["leaf_path"] == "" for r in rules.values())
 
 
+@pytest.mark.parametrize("column", ["_tree", "tree", "which"])
+def test_rows_keep_the_column_that_names_their_tree(spark, monkeypatch, column):
+    monkeypatch.setattr(T, "COMPILE_LIMIT", 0)
+    nodes = spark.createDataFrame(
+        [("t", "", 0, "a", 0.5, 2, 1, 0, False), ("t", "L", 1, None, None, 1, 0, 0, True), ("t", "R", 1, None, None, 1, 1, 1, True)],
+        "tree string, path string, depth int, feature string, threshold double, n long, n1 long, prediction int, is_leaf boolean")
+    scored = score_by_tree(spark.range(2).select(F.col("id").alias("a"), F.lit("t").alias(column)), nodes, ["a"], column)
+    assert sorted((r["a"], r[column], r["leaf_path"]) for r in scored.collect()) == [(0, "t", "L"), (1, "t", "R")]
+
+
 @pytest.mark.parametrize("compile_limit", [T.COMPILE_LIMIT, 0])
 def test_score_by_tree_picks_each_rows_tree(spark, compile_limit):
     rows = [(i % 7, (i * 3) % 5, int((i % 7) > 3)) for i in range(200)]
