@@ -280,6 +280,19 @@ def test_score_by_tree_picks_each_rows_tree(spark, compile_limit):
             assert len(r["leaf_path"]) <= (1 if r["which"] == "stump" else 10)
 
 
+def test_large_trees_take_one_join_for_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(T, "COMPILE_LIMIT", 0)
+    depth = 30
+    rows = [("t", "R" * i, i, "a", i + 0.5, 2, 1, 0, False) for i in range(depth)]
+    rows += [("t", "R" * i + "L", i + 1, None, None, 1, i % 2, i % 2, True) for i in range(depth)]
+    rows.append(("t", "R" * depth, depth, None, None, 1, 1, 1, True))
+    nodes = spark.createDataFrame(rows, "tree string, path string, depth int, feature string, threshold double, n long, n1 long, prediction int, is_leaf boolean")
+    scored = score(spark.range(depth + 5).select(F.col("id").alias("a")), nodes, ["a"])
+    assert {r.a: r.leaf_path for r in scored.collect()} == {i: "R" * min(i, depth) + "L" * (i < depth) for i in range(depth + 5)}
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") <= depth // 8 + 2
+
+
 def test_a_chain_of_1900_splits_is_scored(spark):
     depth = 1900
     rows = []
