@@ -18,7 +18,7 @@ from qamine.operators.quality import (
     value_problems,
 )
 from qamine.plans.loading import ALL_TABLES, LOADED_TABLES_SQL, load_tables, new_store
-from qamine.schema import DATE, LOAD_ORDER, QUESTION_POSTS, SPECS
+from qamine.schema import DATE, LOAD_ORDER, QUESTION_POSTS, SPECS, TEXT
 from qamine.session import read_raw
 
 # Reputation at or below which cascade_delete_users removes a user.
@@ -118,10 +118,12 @@ def reload_adds_nothing(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = []
     for name in ALL_TABLES:
         key = SPECS[name].key
-        stored_again = second[name]
-        changed = stored_again.join(snapshot[name].select(key), on=key, how="left_semi").exceptAll(
-            snapshot[name].select(*stored_again.columns))
-        rows.append((name, snapshot[name].count(), stored_again.count(), changed.count()))
+        # Long texts are compared by their digests.
+        values = [F.sha2(c.name, 256).alias(c.name) if c.kind == TEXT and not c.max_length else c.name
+                  for c in SPECS[name].columns]
+        before, after = snapshot[name].select(*values), second[name].select(*values)
+        changed = after.join(before.select(key), on=key, how="left_semi").exceptAll(before)
+        rows.append((name, snapshot[name].count(), second[name].count(), changed.count()))
     return spark.createDataFrame(
         rows, "table_name string, rows_after_first bigint, rows_after_second bigint, changed_rows bigint")
 

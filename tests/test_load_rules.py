@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from fixtures import raw_table
 from qamine.operators.activity import FEATURES_5
 from qamine.operators.constraints import cascade_delete
+from qamine.operators.loading import accepted_rows
 from qamine.plans.activity import matrix_view
 from qamine.plans.loading import ALL_TABLES, load_batch, load_tables, new_store
-from qamine.schema import LOAD_ORDER
+from qamine.schema import LOAD_ORDER, SPECS
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,18 @@ def test_first_line_wins_over_repartitioning(spark, data_root):
     a = accepted_rows(raw, MEMBERS, {})
     b = accepted_rows(raw.repartition(7, F.rand(1)), MEMBERS, {})
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+
+
+def test_checks_of_keys_and_parents_leave_texts_where_they_are(spark, batch):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = accepted_rows(batch["post_history"], SPECS["post_history"], {p: batch[p] for p in ("members", "posts")})
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    moved = [part for part in plan.split("\n\n") if ") Exchange\n" in part and "comment#" in part]
+    assert len(moved) == 1
