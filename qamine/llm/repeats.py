@@ -4,11 +4,13 @@
    smallest hash is its anchor.  Equal windows have equal anchors, so a window
    can only recur if its anchor does.  Spark counts the anchors of all texts
    and keeps those that recur.
-2. The recurring anchors are compiled to automata, as many per shard as a task
-   can hold, and every text is streamed through each shard's automaton.
+2. A filter of bounded size holds the recurring anchors.  Those of a chunk of text
+   that pass it are compiled to an automaton, through which the chunk is streamed.
+   So texts are read once here, however many anchors recur in the corpus.
 3. The windows around the places it finds are counted by a 64-bit hash of their words.
    Each window that is found only once reports its own place, so the many that
-   do recur need not be sent back.
+   do recur need not be sent back.  Anchors that pass the filter by chance are
+   sorted out here, too.
 """
 
 from __future__ import annotations
@@ -23,28 +25,22 @@ from pyspark.sql import types as T
 from qamine.llm.text import chunks, covered, hash_words, inside_one_text, list_array, mix, split_words, window_hashes
 from qamine.session import new_run_dir
 
-#: Phrases in one automaton, which takes about 250 bytes for each.
-SHARD_PHRASES = 800_000
+#: Bits of the largest filter (32 MB).  A fuller filter lets more windows through to be counted.
+FILTER_BITS = 1 << 28
 
 #: Words of a phrase; each goes into the automaton as two characters.
 PHRASE = 4
 
 _RUNS = T.ArrayType(T.StructType([T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType())]))
 
-_compiled: dict[str, ahocorasick.Automaton] = {}
-
-
-def _automaton(name: str, phrases: np.ndarray) -> ahocorasick.Automaton:
-    """The automaton of a shard; a worker keeps the last one between its tasks."""
-    if name not in _compiled:
-        _compiled.clear()
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        letters = phrases.astype(">u8").tobytes().decode("latin-1")
-        for at in range(0, len(letters), 2 * PHRASE):
-            automaton.add_word(letters[at : at + 2 * PHRASE])
-        automaton.make_automaton()
-        _compiled[name] = automaton
-    return _compiled[name]
+def _automaton(phrases: np.ndarray) -> ahocorasick.Automaton:
+    """An automaton that finds the given phrases."""
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+    letters = phrases.astype(">u8").tobytes().decode("latin-1")
+    for at in range(0, len(letters), 2 * PHRASE):
+        automaton.add_word(letters[at : at + 2 * PHRASE])
+    automaton.make_automaton()
+    return automaton
 
 
 class Windows:
@@ -80,17 +76,47 @@ def recurring_phrases(texts: DataFrame, window: int) -> DataFrame:
     return counted.where("n > 1").select("phrase")
 
 
-def _candidates(documents: DataFrame, phrases: np.ndarray, name: str, window: int) -> DataFrame:
-    """Streams all texts through one automaton; returns the windows whose anchors it finds, as runs and hashes."""
-    shared = documents.sparkSession.sparkContext.broadcast(phrases)
+def _filter_places(phrases: np.ndarray, bits: int) -> np.ndarray:
+    """The two bits of each phrase in a filter of ``bits`` bits, one row for each of the two."""
+    first = mix(phrases)
+    return np.stack([first, mix(first + np.uint64(1))]) % np.uint64(bits)
+
+
+def phrase_filter(phrases: DataFrame, bits: int) -> np.ndarray:
+    """A Bloom filter of all ``phrase`` values, as 64-bit words."""
+
+    def place(batches):
+        for batch in batches:
+            places = _filter_places(batch.column(0).to_numpy().view(np.uint64), bits).ravel()
+            masks = np.uint64(1) << (places % np.uint64(64))
+            words = (places // np.uint64(64)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(masks.view(np.int64))], names=["word", "mask"])
+
+    placed = phrases.select("phrase").mapInArrow(place, "word long, mask long")
+    found = placed.groupBy("word").agg(F.bit_or("mask").alias("mask")).toArrow()
+    words = np.zeros(bits // 64 + 1, np.uint64)
+    words[found["word"].to_numpy()] = found["mask"].to_numpy().view(np.uint64)
+    return words
+
+
+def _candidates(documents: DataFrame, recurring: np.ndarray, bits: int, window: int) -> DataFrame:
+    """Streams each text through an automaton; returns the windows whose anchors it finds, as runs and hashes."""
+    shared = documents.sparkSession.sparkContext.broadcast(recurring)
+
+    def may_recur(phrases: np.ndarray) -> np.ndarray:
+        places = _filter_places(phrases, bits)
+        return (shared.value[places // np.uint64(64)] >> (places % np.uint64(64)) & np.uint64(1)).all(axis=0)
 
     @F.arrow_udf(T.StructType([T.StructField("runs", _RUNS), T.StructField("hashes", T.ArrayType(T.LongType()))]))
     def locate(texts: pa.Array) -> pa.Array:
-        automaton, parts = _automaton(name, shared.value), []
+        parts = []
         for part in chunks(texts):
             found = Windows(part, window)
+            phrases = np.unique(found.phrases[np.unique(found.anchors)])
+            phrases = phrases[may_recur(phrases)]
             letters = found.codes.astype(">u2").tobytes().decode("latin-1")
-            ends = np.fromiter((end for end, _ in automaton.iter(letters)), np.int64)
+            matches = _automaton(phrases).iter(letters) if len(phrases) else ()
+            ends = np.fromiter((end for end, _ in matches), np.int64)
             hit = np.zeros(len(found.codes) + 1, bool)
             hit[(ends[ends % 2 == 1] + 1) // 2 - PHRASE] = True
             at = found.at[hit[found.anchors]]
@@ -128,32 +154,31 @@ def _without(runs: pa.Array, single: pa.Array) -> pa.Array:
     return pa.array(results, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
 
 
-def recurring_windows(documents: DataFrame, window: int = 35, shard_phrases: int = SHARD_PHRASES) -> DataFrame:
-    """(doc_id, runs): for each document with recurring windows, the runs of the words at which they start."""
+def recurring_windows(documents: DataFrame, window: int = 35, filter_bits: int = FILTER_BITS) -> DataFrame:
+    """(doc_id, runs): for each document with recurring windows, the runs of the words at which they start.
+
+    ``filter_bits`` bounds the filter of recurring phrases; it changes the cost, not the result.
+    """
     spark = documents.sparkSession
     folder = new_run_dir(spark, "repeats")
     recurring_phrases(documents, window).write.parquet(f"{folder}/phrases")
     phrases = spark.read.parquet(f"{folder}/phrases")
-    shards = phrases.count() // shard_phrases + 1
-    for shard in range(shards):
-        own = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == shard).toPandas()["phrase"].to_numpy(np.int64)
-        found = _candidates(documents, own.view(np.uint64), f"{folder}/{shard}", window)
-        found.write.parquet(f"{folder}/candidates/shard={shard}")
+    bits = min(filter_bits, 16 * phrases.count() + 64)
+    _candidates(documents, phrase_filter(phrases, bits), bits, window).write.parquet(f"{folder}/candidates")
     found = spark.read.parquet(f"{folder}/candidates")
     single = (
-        found.select("shard", "doc_id", F.posexplode("hashes").alias("place", "hash"))
+        found.select("doc_id", F.posexplode("hashes").alias("place", "hash"))
         .groupBy("hash")
-        .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("shard", "doc_id", "place")))
+        .agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("doc_id", "place")))
         .where("n = 1")
-        .groupBy("shard", "doc_id")
+        .groupBy("doc_id")
         .agg(F.collect_list("place").alias("places"))
     )
-    kept = found.select("shard", "doc_id", "runs").join(single, ["shard", "doc_id"], "left")
-    kept = kept.select("doc_id", _without("runs", "places").alias("runs"))
+    kept = found.select("doc_id", "runs").join(single, "doc_id", "left").select("doc_id", _without("runs", "places").alias("runs"))
     return kept.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
-def remove_repeats(documents: DataFrame, window: int = 35, shard_phrases: int = SHARD_PHRASES) -> DataFrame:
+def remove_repeats(documents: DataFrame, window: int = 35, filter_bits: int = FILTER_BITS) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed and ``kept``, the remaining words joined by one space.
 
     Removes each word in a run of ``window`` words that also starts anywhere
@@ -178,6 +203,6 @@ def remove_repeats(documents: DataFrame, window: int = 35, shard_phrases: int =
         return pa.StructArray.from_arrays(columns, names=["n_words", "n_removed", "kept"])
 
     documents = documents.select("doc_id", "text")
-    found = recurring_windows(documents, window, shard_phrases)
+    found = recurring_windows(documents, window, filter_bits)
     joined = documents.join(found, "doc_id", "left").select("doc_id", cut.asNondeterministic()("text", "runs").alias("c"))
     return joined.select("doc_id", "c.*")

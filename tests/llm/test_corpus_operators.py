@@ -82,6 +82,20 @@ def test_repeated_passages_equal_counting_all_windows(make_documents, shard):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found} == expected
 
 
+def test_repeated_passages_read_texts_as_often_however_many_recur(spark, make_documents):
+    bodies = families(2)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    documents = make_documents(bodies).select("doc_id", "text").mapInArrow(counted, "doc_id long, text string")
+    repeats.remove_repeats(documents, 35, 40).collect()
+    assert read.value == 3 * len(bodies)
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(3)
     rows = [(i, "w " * rng.randint(0, 40), rng.choice(["a", "b", "c", "c", "c", None])) for i in range(900)] + [(900, "x " * 10, "tiny"), (901, None, "void")]
