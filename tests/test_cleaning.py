@@ -76,3 +76,9 @@ def test_text_repairs(spark):
 
 def test_date_text_with_a_final_newline_is_no_date(spark):
     assert one(spark, "2010-07-19\n", parse_date_text) is None
+
+
+def test_dates_are_read_whole_not_part_by_part(spark, capsys):
+    dates = spark.createDataFrame([("2010-07-19 06:55:01",)], "s string")
+    dates.select(parse_datetime_text(F.col("s")), parse_date_text(F.col("s"))).explain()
+    assert "regexp_extract" not in capsys.readouterr().out
