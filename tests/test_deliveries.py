@@ -51,3 +51,11 @@ def test_first_valid_line_wins_among_held_and_new(spark, source):
     load_delivery(store, {"members": members[1], "posts": line(9, 1)}, 2)
     assert [tuple(r) for r in delivery_log(store).where("table_name = 'posts'").collect()] == [("posts", 7, 5, 1, 2)]
     assert [r.line_no for r in store.read("held_posts").collect()] == [3]
+
+
+def test_held_lines_are_found_by_their_numbers_alone(spark, source):
+    store = new_store(spark, "test-waiting")
+    load_delivery(store, {"posts": read_raw(spark, source, "posts")}, 1)
+    waiting = spark.read.parquet(store.path("waiting_posts_1"))
+    assert waiting.columns == ["line_no"]
+    assert waiting.count() == store.read("held_posts").select("line_no").distinct().count() > 0
