@@ -318,3 +318,13 @@ def test_scored_users_share_the_class_ratio_of_their_leaf(spark, data_root):
     for rows in leaves.values():
         share = sum(r.label for r in rows) / len(rows)
         assert all(abs(r.p1 - share) < 1e-12 and r.prediction == (share > 0.5) for r in rows)
+
+
+def test_folds_count_equal_rows_instead_of_repeating_them(spark):
+    from qamine.plans.trees import cross_validated_accuracy
+
+    training = spark.range(400).selectExpr("id AS user_id", "id % 4 AS a", "int(id % 4 > 1) AS label")
+    store = new_store(spark, "test-cv-counts")
+    row = cross_validated_accuracy(training, ["a"], [(1, "gini")], store, folds=3).first()
+    assert (row["n_rows"], row["correct"], row["folds_used"]) == (400, 400, 3)
+    assert spark.read.parquet(store.path("cv_rows")).count() == 3 * 4
