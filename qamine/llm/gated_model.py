@@ -22,22 +22,24 @@ WORDS = CLASSES * CLASS_SIZE
 #: Levels of nested classes that hold the other words, and hashed inputs for these words, per class of a level.
 LEVELS, INPUTS_PER_CLASS = 3, 4
 
-#: Steps of a window and texts read side by side while training.
+#: Steps of a window and texts read side by side while training; with fewer texts a window has more steps.
 STEPS, SIDE_BY_SIDE = 16, 128
+#: Texts read side by side while scoring, which bounds a window's memory.
+READ_SIDE_BY_SIDE = 2048
 
 Weights = dict[str, np.ndarray]
 
 
 def shapes(width: int) -> dict[str, tuple[int, ...]]:
-    """Shapes of the weights if the other words' levels have ``width`` classes each; the last input starts a text."""
+    """Shapes of the weights if the other words' levels have ``width`` classes each; the last input starts a text.
+
+    The last row for the classes and for the words of each class applies to every state alike.
+    """
     return {
         "inputs": (WORDS + INPUTS_PER_CLASS * width + 1, 3 * HIDDEN),
-        "gates": (HIDDEN, 2 * HIDDEN),
-        "recall": (HIDDEN, HIDDEN),
-        "classes": (HIDDEN, CLASSES + 1),
-        "class_bias": (CLASSES + 1,),
-        "words": (CLASSES, HIDDEN, CLASS_SIZE),
-        "word_bias": (CLASSES, CLASS_SIZE),
+        "recurrent": (HIDDEN, 3 * HIDDEN),
+        "classes": (HIDDEN + 1, CLASSES + 1),
+        "words": (CLASSES, HIDDEN + 1, CLASS_SIZE),
         "others": (LEVELS, HIDDEN, width),
     }
 
@@ -77,95 +79,122 @@ def untrained(counts: np.ndarray, other: float, width: int = 1) -> Weights:
     """Weights that predict each word by its count, and the other tokens by theirs, whatever came before."""
     rng = np.random.default_rng(5)
     weights = {name: (rng.standard_normal(shape) * 0.1).astype(np.float32) for name, shape in shapes(width).items()}
-    by_class = np.log(np.maximum(counts, 1e-3)).reshape(CLASSES, CLASS_SIZE)
-    weights["word_bias"] = by_class.astype(np.float32)
-    weights["class_bias"] = np.log([*counts.reshape(CLASSES, CLASS_SIZE).sum(axis=1) + 1e-3, other + 1e-3]).astype(np.float32)
-    weights["classes"] *= 0
-    weights["words"] *= 0
-    weights["others"] *= 0
+    for name in ("classes", "words", "others"):
+        weights[name] *= 0
+    by_class = counts.reshape(CLASSES, CLASS_SIZE)
+    weights["words"][:, -1] = np.log(np.maximum(by_class, 1e-3))
+    weights["classes"][-1] = np.log([*by_class.sum(axis=1) + 1e-3, other + 1e-3])
     return weights
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
-
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """The probabilities for each row of ``x``, which is overwritten."""
+    x -= x.max(axis=-1, keepdims=True)
+    np.exp(x, out=x)
+    x /= (x @ np.ones(x.shape[1], np.float32))[:, None]
+    return x
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
 
+def _log_chosen(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log-probability of one member for each row of ``x``, which is overwritten."""
+    x -= x.max(axis=-1, keepdims=True)
+    found = x[np.arange(len(x)), chosen]
+    return found - np.log(np.exp(x, out=x) @ np.ones(x.shape[1], np.float32))
 
-def _step(weights: Weights, state: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-    given = weights["inputs"][inputs]
-    gates = _sigmoid(given[:, : 2 * HIDDEN] + state @ weights["gates"])
-    keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-    recalled = state @ weights["recall"]
-    fresh = np.tanh(given[:, 2 * HIDDEN :] + reset * recalled)
-    return keep * state + (1 - keep) * fresh, keep, reset, recalled, fresh
 
+def _windows(starts: np.ndarray, side_by_side: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+    """(first positions, texts left at each step, whether the texts begin): windows that keep texts of like length together.
 
-def _windows(starts: np.ndarray, side_by_side: int) -> Iterator[tuple[np.ndarray, np.ndarray, int, bool]]:
-    """(texts, first positions, steps, whether the texts begin): windows that keep texts of like length together.
-
-    Every text of a window has all its steps, so a window ends where its
-    shortest text does.
+    The longest texts come first, so those left at a step are the first ones of the window.
+    The fewer texts are left, the more steps a window has, so that windows hold about equally many tokens.
     """
     sizes = np.diff(starts)
     order = np.argsort(-sizes, kind="stable")
     order = order[sizes[order] > 0]
     for first in range(0, len(order), side_by_side):
-        texts, at = order[first : first + side_by_side], 0
-        while len(texts):
-            steps = min(STEPS, int(sizes[texts[-1]]) - at)
-            yield texts, starts[texts] + at, steps, at == 0
-            at += steps
-            texts = texts[: np.searchsorted(-sizes[texts], -at)]
-
-
-def _read(weights, tokens, inputs, starts, side_by_side):
-    """Runs over all windows; yields the state before each step and what the steps computed."""
-    state = np.zeros((0, HIDDEN), np.float32)
-    for texts, positions, steps, begins in _windows(starts, side_by_side):
-        state = np.zeros((len(texts), HIDDEN), np.float32) if begins else state[: len(texts)]
-        trace = []
-        for step in range(steps):
-            at = positions + step
-            before = np.full(len(texts), len(weights["inputs"]) - 1) if begins and step == 0 else inputs[at - 1]
-            new, *parts = _step(weights, state, before)
-            trace.append((before, state, new, *parts))
-            state = new
-        yield texts, tokens[(positions + np.arange(steps)[:, None]).ravel()], trace
-
-
-def _predicted_others(weights: Weights, levels: list[np.ndarray], states: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each level, the log-probabilities of the members of each word's class, and which member leads to the word."""
+        texts = order[first : first + side_by_side]
+        at, longest = 0, int(sizes[texts[0]])
+        while at < longest:
+            left = np.searchsorted(-sizes[texts], -np.arange(at, min(at + STEPS * side_by_side // len(texts), longest)))
+            texts = texts[: left[0]]
+            yield starts[texts] + at, left, at == 0
+            at += len(left)
+
+
+def _read(weights: Weights, inputs: np.ndarray, starts: np.ndarray, side_by_side: int) -> Iterator[tuple]:
+    """Runs over all windows.
+
+    Yields the edges of the window's steps, and a row per token: its position,
+    its input, the states before and after the input, what was recalled, and the gates with the fresh state.
+    """
+    # the logistic function of x is (1 + tanh(x / 2)) / 2
+    half = np.repeat(np.array([0.5, 0.5, 1], np.float32), HIDDEN)
+    for positions, left, begins in _windows(starts, side_by_side):
+        edges = [0, *np.cumsum(left).tolist()]
+        at = positions[np.arange(edges[-1]) - np.repeat(edges[:-1], left)] + np.repeat(np.arange(len(left)), left)
+        before = inputs[at - 1]
+        if begins:
+            before[: left[0]] = len(weights["inputs"]) - 1
+            state = np.zeros((left[0], HIDDEN), np.float32)
+        given, recurrent = weights["inputs"].take(before, axis=0) * half, weights["recurrent"] * half
+        recalled = np.empty_like(given)
+        earlier, states = np.empty((len(at), HIDDEN), np.float32), np.ones((len(at), HIDDEN + 1), np.float32)
+        for start, end in zip(edges, edges[1:], strict=False):
+            state = state[: end - start]
+            earlier[start:end] = state
+            now, from_state = given[start:end], np.matmul(state, recurrent, out=recalled[start:end])
+            gates, fresh = now[:, : 2 * HIDDEN], now[:, 2 * HIDDEN :]
+            gates += from_state[:, : 2 * HIDDEN]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            fresh += gates[:, HIDDEN:] * from_state[:, 2 * HIDDEN :]
+            np.tanh(fresh, out=fresh)
+            state = fresh + gates[:, :HIDDEN] * (state - fresh)
+            states[start:end, :HIDDEN] = state
+        yield edges, at, before, earlier, states, recalled[:, 2 * HIDDEN :], given
+
+
+def _by_class(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Each token's class, the rows in order of their classes, and where each class starts in that order."""
+    group = np.minimum(wanted // CLASS_SIZE, CLASSES).astype(np.int8)
+    return group, np.argsort(group, kind="stable"), [0, *np.cumsum(np.bincount(group, minlength=CLASSES + 1)).tolist()]
+
+
+def _of_words(weights: Weights, states: np.ndarray, edges: list[int]) -> np.ndarray:
+    """What the words of each row's class weigh, as logs; rows are in order of their classes."""
+    x = np.empty((edges[CLASSES], CLASS_SIZE), np.float32)
+    for k in range(CLASSES):
+        if edges[k] < edges[k + 1]:
+            np.matmul(states[edges[k] : edges[k + 1]], weights["words"][k], out=x[edges[k] : edges[k + 1]])
+    return x
+
+
+def _of_others(weights: Weights, levels: list[np.ndarray], states: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each level, what the members of each word's class weigh, as logs, and which member leads to the word."""
     width = levels[0].shape[1]
     for level, logs in enumerate(levels):
-        member = others // width ** (LEVELS - 1 - level)
-        yield _log_softmax(states @ weights["others"][level] + logs[member // width]), member % width
+        above, member = np.divmod(others // width ** (LEVELS - 1 - level), width)
+        x = states @ weights["others"][level]
+        x += logs.take(above, axis=0)
+        yield x, member
 
 
 def log_likelihoods(
     weights: Weights, tokens: np.ndarray, inputs: np.ndarray, starts: np.ndarray, levels: list[np.ndarray] = ONE_OTHER
 ) -> np.ndarray:
     """The natural log-probability of each text's tokens; those from ``WORDS`` on are the other words, in the order of ``levels``."""
-    totals = np.zeros(len(starts) - 1)
-    for texts, wanted, trace in _read(weights, tokens, inputs, starts, 4096):
-        states = np.concatenate([t[2] for t in trace])
-        group = np.minimum(wanted // CLASS_SIZE, CLASSES)
-        found = _log_softmax(states @ weights["classes"] + weights["class_bias"])[np.arange(len(group)), group]
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
-        for k in range(CLASSES):
-            rows = order[edges[k] : edges[k + 1]]
-            if len(rows):
-                inner = _log_softmax(states[rows] @ weights["words"][k] + weights["word_bias"][k])
-                found[rows] += inner[np.arange(len(rows)), wanted[rows] - k * CLASS_SIZE]
-        rows = order[edges[CLASSES] :]
-        for inner, member in _predicted_others(weights, levels, states[rows], wanted[rows] - WORDS):
-            found[rows] += inner[np.arange(len(rows)), member]
-        totals[texts] += found.reshape(len(trace), len(texts)).sum(axis=0)
-    return totals
+    logs = np.zeros(len(tokens) + 1)
+    for _, at, _, _, states, _, _ in _read(weights, inputs, starts, READ_SIDE_BY_SIDE):
+        group, order, edges = _by_class(tokens[at])
+        at, states, common = at[order], states[order], edges[CLASSES]
+        wanted = tokens[at]
+        found = _log_chosen(states @ weights["classes"], group[order])
+        found[:common] += _log_chosen(_of_words(weights, states, edges), wanted[:common] % CLASS_SIZE)
+        for x, member in _of_others(weights, levels, states[common:, :HIDDEN], wanted[common:] - WORDS):
+            found[common:] += _log_chosen(x, member)
+        logs[at] = found
+    return np.add.reduceat(logs, starts[:-1]) * (np.diff(starts) > 0)
 
 
 def train(
@@ -174,48 +203,46 @@ def train(
     """The weights after one pass over the texts, by gradients of one window each and AdaGrad steps."""
     weights = {name: w.copy() for name, w in weights.items()}
     seen = {name: np.full_like(w, 1e-4) for name, w in weights.items()}
-    for _, wanted, trace in _read(weights, tokens, inputs, starts, SIDE_BY_SIDE):
-        n, states = len(wanted), np.concatenate([t[2] for t in trace])
-        slope = {name: np.zeros_like(w) for name, w in weights.items()}
-        group = np.minimum(wanted // CLASS_SIZE, CLASSES)
-        error = np.exp(_log_softmax(states @ weights["classes"] + weights["class_bias"]))
-        error[np.arange(n), group] -= 1
-        slope["classes"], slope["class_bias"] = states.T @ error, error.sum(axis=0)
-        back = error @ weights["classes"].T
-        order = np.argsort(group, kind="stable")
-        edges = np.searchsorted(group[order], np.arange(CLASSES + 1))
+    for steps, at, before, earlier, states, recalled, given in _read(weights, inputs, starts, SIDE_BY_SIDE):
+        n, slope = len(at), {name: np.zeros_like(weights[name]) for name in ("words", "others")}
+        group, order, edges = _by_class(tokens[at])
+        wanted, states, common = tokens[at[order]], states[order], edges[CLASSES]
+        error = _softmax(states @ weights["classes"])
+        error[np.arange(n), group[order]] -= 1
+        slope["classes"] = states.T @ error
+        by_class = error @ weights["classes"][:HIDDEN].T
+        error = _softmax(_of_words(weights, states, edges))
+        error[np.arange(common), wanted[:common] % CLASS_SIZE] -= 1
         for k in range(CLASSES):
-            rows = order[edges[k] : edges[k + 1]]
-            if len(rows):
-                error = np.exp(_log_softmax(states[rows] @ weights["words"][k] + weights["word_bias"][k]))
-                error[np.arange(len(rows)), wanted[rows] - k * CLASS_SIZE] -= 1
-                slope["words"][k], slope["word_bias"][k] = states[rows].T @ error, error.sum(axis=0)
-                back[rows] += error @ weights["words"][k].T
-        rows = order[edges[CLASSES] :]
-        for level, (inner, member) in enumerate(_predicted_others(weights, levels, states[rows], wanted[rows] - WORDS)):
-            error = np.exp(inner)
-            error[np.arange(len(rows)), member] -= 1
-            slope["others"][level] = states[rows].T @ error
-            back[rows] += error @ weights["others"][level].T
-        back = back.reshape(len(trace), -1, HIDDEN)
-        later, to_inputs = np.zeros_like(back[0]), np.empty((*back.shape[:2], 3 * HIDDEN), np.float32)
-        for step in range(len(trace) - 1, -1, -1):
-            _, state, _, keep, reset, recalled, fresh = trace[step]
-            total = back[step] + later
-            to_fresh = total * (1 - keep) * (1 - fresh * fresh)
-            to_keep = total * (state - fresh) * keep * (1 - keep)
-            to_reset = to_fresh * recalled * reset * (1 - reset)
-            to_gates = np.concatenate([to_keep, to_reset], axis=1)
-            to_inputs[step, :, : 2 * HIDDEN], to_inputs[step, :, 2 * HIDDEN :] = to_gates, to_fresh
-            slope["gates"] += state.T @ to_gates
-            slope["recall"] += state.T @ (to_fresh * reset)
-            later = total * keep + to_gates @ weights["gates"].T + (to_fresh * reset) @ weights["recall"].T
-        before = np.concatenate([t[0] for t in trace])
-        order = np.argsort(before, kind="stable")
-        first = np.flatnonzero(np.diff(before[order], prepend=-1))
-        slope["inputs"][before[order[first]]] = np.add.reduceat(to_inputs.reshape(n, -1)[order], first)
+            if edges[k] < edges[k + 1]:
+                rows = slice(edges[k], edges[k + 1])
+                np.matmul(states[rows].T, error[rows], out=slope["words"][k])
+                by_class[rows] += error[rows] @ weights["words"][k, :HIDDEN].T
+        of = states[common:, :HIDDEN]
+        for level, (error, member) in enumerate(_of_others(weights, levels, of, wanted[common:] - WORDS)):
+            _softmax(error)[np.arange(n - common), member] -= 1
+            slope["others"][level] = of.T @ error
+            by_class[common:] += error @ weights["others"][level].T
+        back = np.empty_like(by_class)
+        back[order] = by_class
+
+        keep, reset, fresh = np.split(given, 3, axis=1)
+        to_fresh = (1 - keep) * (1 - fresh * fresh)
+        to_state = np.stack([(earlier - fresh) * keep * (1 - keep), to_fresh * recalled * reset * (1 - reset), to_fresh * reset], axis=1)
+        flat, later = to_state.reshape(n, -1), np.zeros((0, HIDDEN), np.float32)
+        for start, end in zip(steps[-2::-1], steps[:0:-1], strict=True):
+            back[start : start + len(later)] += later
+            to_state[start:end] *= back[start:end, None]
+            later = back[start:end] * keep[start:end] + flat[start:end] @ weights["recurrent"].T
+        slope["recurrent"] = earlier.T @ flat
+        flat[:, 2 * HIDDEN :] = back * to_fresh
+        changed, places = np.unique(before, return_inverse=True)
+        places = places[:, None] * flat.shape[1] + np.arange(flat.shape[1])
+        slope["inputs"] = np.bincount(places.ravel(), flat.ravel()).reshape(len(changed), -1).astype(np.float32)
         for name, w in weights.items():
+            # inputs that the window lacks have no slope
+            rows = changed if name == "inputs" else slice(None)
             step_size = slope[name] / n
-            seen[name] += step_size * step_size
-            w -= rate * step_size / np.sqrt(seen[name])
+            seen[name][rows] += step_size * step_size
+            w[rows] -= rate * step_size / np.sqrt(seen[name][rows])
     return weights

@@ -183,6 +183,29 @@ def test_network_probabilities_of_all_words_sum_to_one():
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-3)
 
 
+def test_windows_are_full_whatever_the_lengths_of_texts():
+    sizes = np.r_[20000, 0, np.arange(1, 400)]
+    starts = np.r_[0, np.cumsum(sizes)]
+    full, reads = gated_model.STEPS * gated_model.SIDE_BY_SIDE, np.zeros(starts[-1], int)
+    windows = list(gated_model._windows(starts, gated_model.SIDE_BY_SIDE))
+    for positions, left, _ in windows:
+        assert left.sum() <= full
+        for step, n in enumerate(left):
+            reads[positions[:n] + step] += 1
+    assert (reads == 1).all()
+    # a long text is read to its end without a window for every few of its tokens
+    assert len(windows) < 2 * starts[-1] / full
+
+
+def test_a_text_scores_the_same_alone_and_among_others():
+    rng = np.random.default_rng(2)
+    weights = {name: w + rng.standard_normal(w.shape).astype(np.float32) * 0.3 for name, w in gated_model.untrained(np.ones(gated_model.WORDS), 1.0).items()}
+    starts = np.r_[0, np.cumsum([3, 0, 70, 1, 500, 17])]
+    tokens = rng.integers(0, gated_model.WORDS + 1, starts[-1])
+    alone = [gated_model.log_likelihoods(weights, tokens[a:b], tokens[a:b], np.array([0, b - a])).sum() if b > a else 0 for a, b in zip(starts, starts[1:])]
+    assert gated_model.log_likelihoods(weights, tokens, tokens, starts) == pytest.approx(alone, rel=1e-4)
+
+
 def test_document_scores_by_counts(make_documents):
     bodies = families(4)
     held_out = [zlib.crc32(str(i).encode()) % 5 == 1 for i in range(len(bodies))]
