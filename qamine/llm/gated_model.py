@@ -22,10 +22,10 @@ WORDS = CLASSES * CLASS_SIZE
 #: Levels of nested classes that hold the other words, and hashed inputs for these words, per class of a level.
 LEVELS, INPUTS_PER_CLASS = 3, 4
 
-#: Steps of a window and texts read side by side while training; with fewer texts a window has more steps.
+#: Steps of a window and texts read side by side while training.
 STEPS, SIDE_BY_SIDE = 16, 128
-#: Texts read side by side while scoring, which bounds a window's memory.
-READ_SIDE_BY_SIDE = 2048
+#: Texts read side by side, and tokens of a window, while scoring.
+READ_SIDE_BY_SIDE, READ_TOKENS = 2048, 2048 * STEPS
 
 Weights = dict[str, np.ndarray]
 
@@ -102,11 +102,11 @@ def _log_chosen(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     return found - np.log(np.exp(x, out=x) @ np.ones(x.shape[1], np.float32))
 
 
-def _windows(starts: np.ndarray, side_by_side: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
+def _windows(starts: np.ndarray, side_by_side: int, tokens: int = 0) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """(first positions, texts left at each step, whether the texts begin): windows that keep texts of like length together.
 
     The longest texts come first, so those left at a step are the first ones of the window.
-    The fewer texts are left, the more steps a window has, so that windows hold about equally many tokens.
+    A window has more than ``STEPS`` steps where it then holds ``tokens`` tokens at most.
     """
     sizes = np.diff(starts)
     order = np.argsort(-sizes, kind="stable")
@@ -115,13 +115,13 @@ def _windows(starts: np.ndarray, side_by_side: int) -> Iterator[tuple[np.ndarray
         texts = order[first : first + side_by_side]
         at, longest = 0, int(sizes[texts[0]])
         while at < longest:
-            left = np.searchsorted(-sizes[texts], -np.arange(at, min(at + STEPS * side_by_side // len(texts), longest)))
+            left = np.searchsorted(-sizes[texts], -np.arange(at, min(at + max(STEPS, tokens // len(texts)), longest)))
             texts = texts[: left[0]]
             yield starts[texts] + at, left, at == 0
             at += len(left)
 
 
-def _read(weights: Weights, inputs: np.ndarray, starts: np.ndarray, side_by_side: int) -> Iterator[tuple]:
+def _read(weights: Weights, inputs: np.ndarray, starts: np.ndarray, *window: int) -> Iterator[tuple]:
     """Runs over all windows.
 
     Yields the edges of the window's steps, and a row per token: its position,
@@ -129,7 +129,7 @@ def _read(weights: Weights, inputs: np.ndarray, starts: np.ndarray, side_by_side
     """
     # the logistic function of x is (1 + tanh(x / 2)) / 2
     half = np.repeat(np.array([0.5, 0.5, 1], np.float32), HIDDEN)
-    for positions, left, begins in _windows(starts, side_by_side):
+    for positions, left, begins in _windows(starts, *window):
         edges = [0, *np.cumsum(left).tolist()]
         at = positions[np.arange(edges[-1]) - np.repeat(edges[:-1], left)] + np.repeat(np.arange(len(left)), left)
         before = inputs[at - 1]
@@ -185,7 +185,7 @@ def log_likelihoods(
 ) -> np.ndarray:
     """The natural log-probability of each text's tokens; those from ``WORDS`` on are the other words, in the order of ``levels``."""
     logs = np.zeros(len(tokens) + 1)
-    for _, at, _, _, states, _, _ in _read(weights, inputs, starts, READ_SIDE_BY_SIDE):
+    for _, at, _, _, states, _, _ in _read(weights, inputs, starts, READ_SIDE_BY_SIDE, READ_TOKENS):
         group, order, edges = _by_class(tokens[at])
         at, states, common = at[order], states[order], edges[CLASSES]
         wanted = tokens[at]

@@ -186,15 +186,15 @@ def test_network_probabilities_of_all_words_sum_to_one():
 def test_windows_are_full_whatever_the_lengths_of_texts():
     sizes = np.r_[20000, 0, np.arange(1, 400)]
     starts = np.r_[0, np.cumsum(sizes)]
-    full, reads = gated_model.STEPS * gated_model.SIDE_BY_SIDE, np.zeros(starts[-1], int)
-    windows = list(gated_model._windows(starts, gated_model.SIDE_BY_SIDE))
-    for positions, left, _ in windows:
-        assert left.sum() <= full
-        for step, n in enumerate(left):
-            reads[positions[:n] + step] += 1
-    assert (reads == 1).all()
-    # a long text is read to its end without a window for every few of its tokens
-    assert len(windows) < 2 * starts[-1] / full
+    # of 128 texts side by side, the longest have 20,000, 272, 144 and 16 tokens; windows have 16 steps
+    for tokens, most in ((0, 1250 + 17 + 9 + 1), (2048, 2 * starts[-1] / 2048)):
+        windows, reads = list(gated_model._windows(starts, 128, tokens)), np.zeros(starts[-1], int)
+        for positions, left, _ in windows:
+            assert left.sum() <= 2048
+            for step, n in enumerate(left):
+                reads[positions[:n] + step] += 1
+        assert (reads == 1).all()
+        assert len(windows) <= most
 
 
 def test_a_text_scores_the_same_alone_and_among_others():
